@@ -133,3 +133,41 @@ def exact_quantiles(
             (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"),
         )
     )
+
+
+def with_suffix_min(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """min(value) over this row and every later row in the order ``order_by``.
+
+    Range partitions compute their local suffix minima; each partition then
+    takes the minimum of all later partitions from a one-row-per-partition
+    table, so no window spans the whole table.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _as_cols(order_by)
+    ranged = (
+        df.repartitionByRange(n_parts, *order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = F.min(value).over(
+        Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(0, Window.unboundedFollowing)
+    )
+    part_min = ranged.groupBy("_part").agg(F.min(value).alias("_pmin"))
+    later = part_min.select(
+        "_part",
+        F.min("_pmin").over(Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+    )
+    return (
+        ranged.withColumn("_local", local)
+        .join(F.broadcast(later), "_part")
+        .withColumn(name, F.least(F.col("_local"), F.coalesce(F.col("_later"), F.col("_local"))))
+        .drop("_part", "_local", "_later")
+    )

@@ -1,9 +1,12 @@
 """Session helpers: shared durable folders and output locations.
 
 Jobs that write tables or cut lineage use the folder named by the cluster in
-``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). The
-library never invents a machine-local folder: on a cluster every executor and
-the driver must see the same path.
+``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). When a
+session names none, the cluster's table warehouse (``spark.sql.warehouse.dir``,
+the shared storage Spark itself uses for managed tables) hosts a
+``fieldwork-shared`` folder instead. The library never invents a
+machine-local temporary folder: every executor and the driver must see the
+same path.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "checkpoints and outputs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/fieldwork-shared/checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
