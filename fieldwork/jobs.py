@@ -33,8 +33,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _analysis(spark, root):
-    return exp.load_analysis_table(spark, root)
+def _analysis(spark, root, passes: int = 1):
+    """The unit table; materialised in the shared folder when a job reads it
+    several times, so the user-day log is aggregated once per job."""
+    table = exp.load_analysis_table(spark, root)
+    return table.checkpoint(eager=True) if passes > 1 else table
 
 
 # --- experiment ---------------------------------------------------------------------
@@ -88,11 +91,11 @@ def attrition_check(spark, root):
 
 
 def ols_cluster(spark, root):
-    return eff.ols_cluster_table(spark, _analysis(spark, root))
+    return eff.ols_cluster_table(spark, _analysis(spark, root, passes=3))
 
 
 def multiple_testing(spark, root):
-    return eff.multiple_testing(spark, _analysis(spark, root))
+    return eff.multiple_testing(spark, _analysis(spark, root, passes=3))
 
 
 def placebo_test(spark, root):
@@ -101,19 +104,19 @@ def placebo_test(spark, root):
 
 
 def placebo_outcomes(spark, root):
-    return eff.placebo_outcomes(spark, _analysis(spark, root))
+    return eff.placebo_outcomes(spark, _analysis(spark, root, passes=3))
 
 
 def aa_test(spark, root):
-    return eff.aa_test(_analysis(spark, root))
+    return eff.aa_test(_analysis(spark, root, passes=3))
 
 
 def randomization_inference(spark, root):
-    return eff.randomization_inference(spark, _analysis(spark, root))
+    return eff.randomization_inference(spark, _analysis(spark, root, passes=3))
 
 
 def ate_blocked(spark, root):
-    return eff.ate_blocked(_analysis(spark, root))
+    return eff.ate_blocked(_analysis(spark, root, passes=3))
 
 
 def hte_subgroups(spark, root):
@@ -126,7 +129,7 @@ def cluster_exposure(spark, root):
 
 def spillover_effect(spark, root):
     a, u = _t(spark, root, "assignments"), _t(spark, root, "exp_users")
-    return eff.spillover_effect(spark, _analysis(spark, root), exp.cluster_exposure(a, u))
+    return eff.spillover_effect(spark, _analysis(spark, root, passes=3), exp.cluster_exposure(a, u))
 
 
 def mde(spark, root):
@@ -146,7 +149,7 @@ def noncompliance_report(spark, root):
     a.select("user_id", "treat", "received").distinct().where(
         (F.col("treat") == 0) & (F.col("received") == 1)
     ).write.parquet(f"{out}/contaminated_controls")
-    return eff.noncompliance_report(spark, _analysis(spark, root))
+    return eff.noncompliance_report(spark, _analysis(spark, root, passes=3))
 
 
 def first_stage(spark, root):
@@ -721,3 +724,27 @@ def topic_counts(spark, root):
 
 def embedding_topics(spark, root):
     return pred.embedding_topics(_t(spark, root, "embeddings"))
+
+
+# --- streams and incremental merges ---------------------------------------------------
+
+
+def user_days_upsert(spark, root):
+    from fieldwork.streaming import upsert
+
+    target = output_dir(spark, "user_days_upsert")
+    batches = upsert.arrival_batches(_t(spark, root, "user_days"))
+    return upsert.upsert(spark, batches, f"{target}/target")
+
+
+def attrition_monitor_stream(spark, root):
+    from fieldwork.sources.tables import table_path
+    from fieldwork.streaming.attrition import start_attrition_monitor
+
+    out = output_dir(spark, "attrition_monitor_stream")
+    # a glob keeps the source valid whether the table is one file or a folder
+    q = start_attrition_monitor(
+        spark, table_path(root, "user_days") + "*", _t(spark, root, "assignments"), f"{out}/monitor", f"{out}/checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/monitor")
