@@ -257,7 +257,9 @@ def table_checksum(spark, root):
 
 def bh_adjust(spark, root):
     li = _t(spark, root, "lineitem")
-    p = li.groupBy("l_suppkey").agg(F.avg((F.col("l_discount") > 0.05).cast("double")).alias("p"))
+    # rows with an unknown discount count as not above the threshold
+    above = F.coalesce(F.col("l_discount") > 0.05, F.lit(False)).cast("double")
+    p = li.groupBy("l_suppkey").agg(F.avg(above).alias("p"))
     return rel.bh_adjust(p, "l_suppkey", "p")
 
 

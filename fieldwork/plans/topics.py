@@ -105,7 +105,8 @@ def topic_info(labelled: DataFrame, weights: DataFrame, outlier: str = "other",
     sizes = labelled.groupBy(F.col("true_topic").alias("topic")).agg(F.count(F.lit(1)).alias("count"))
     total = sizes.agg(F.sum("count")).first()[0] or 0
     n_out = sizes.where(F.col("topic") == outlier).agg(F.sum("count")).first()[0] or 0
-    top = topk_per_group(weights.select("topic", "term", "weight"), "topic", n_words)
+    rounded = weights.select("topic", "term", F.round("weight", 12).alias("weight"))
+    top = topk_per_group(rounded, "topic", n_words)
     words = top.groupBy("topic").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda s: s["term"]).alias("words")
     )
@@ -131,7 +132,9 @@ def topic_relevance(counts: DataFrame, lam: float = 0.6) -> DataFrame:
     scored = counts.join(topic_tot, "topic").join(term_tot, "term").select(
         "topic", "term", p_tw.alias("p_tw"), lift.alias("lift"), rel.alias("relevance")
     )
-    w = Window.partitionBy("topic").orderBy(F.desc("relevance"), F.asc("term"))
+    # mathematically equal scores can differ in the last bits; rank on a
+    # rounded score so such ties fall back to the term order
+    w = Window.partitionBy("topic").orderBy(F.desc(F.round("relevance", 10)), F.asc("term"))
     return scored.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
