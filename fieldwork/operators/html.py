@@ -239,8 +239,8 @@ class _Tree(HTMLParser):
 
     def finish(self) -> None:
         self.close()
-        if self.tags:
-            self._ensure_body()
+        # like a browser, even an empty document gets html, head and body
+        self._ensure_body()
 
 
 def parse(html: str | None) -> _Tree | None:
