@@ -94,6 +94,10 @@ def ols_cluster(spark, root):
     return eff.ols_cluster_table(spark, _analysis(spark, root, passes=3))
 
 
+def ols_cluster_cr2(spark, root):
+    return eff.ols_cluster_cr2_table(spark, _analysis(spark, root, passes=3))
+
+
 def multiple_testing(spark, root):
     return eff.multiple_testing(spark, _analysis(spark, root, passes=3))
 

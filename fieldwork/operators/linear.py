@@ -24,8 +24,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldwork.functions.stats import normal_sf_two_sided, t_sf_two_sided
 
@@ -382,3 +386,154 @@ def indicator_columns(df: DataFrame, col: str, prefix: str | None = None, drop_f
         ],
     )
     return out, names, levels
+
+
+_CR2_PARTIAL = T.StructType([T.StructField("partial", T.ArrayType(T.DoubleType()))])
+
+
+def _cr2_partials(k: int, m: np.ndarray, m_half: np.ndarray, contrasts: np.ndarray):
+    """Per-partition sums of the CR2 meat and of the Satterthwaite pieces.
+
+    Each input row is one cluster's Gram block S = Z_g'Z_g (upper triangle)
+    and score Z_g'e_g. With B = M^1/2 S M^1/2 = U diag(l) U', the cluster's
+    adjustment (I - H_gg)^-1/2 acts on Z_g only through
+    Z_g'A_g Z_g = S + S M^1/2 U diag(f(l)) U' M^1/2 S, f(l) = ((1-l)^-1/2 - 1)/l,
+    and Z_g'(I - H_gg)^-1 Z_g likewise with f(l) = 1/(1-l); so a cluster of
+    any size needs only its k x k block.
+    """
+    iu = np.triu_indices(k)
+    q = contrasts.shape[1]
+    c = m @ contrasts  # k x q
+
+    def run(batches):
+        meat = np.zeros((k, k))
+        sum_d = np.zeros(q)
+        sum_d2 = np.zeros(q)
+        sum_wmw = np.zeros(q)
+        sum_dwmw = np.zeros(q)
+        cc = np.zeros((q, k, k))
+        seen = 0
+        for pdf in batches:
+            for s_flat, u in zip(pdf["_s"], pdf["_u"]):
+                s = np.zeros((k, k))
+                s[iu] = s_flat
+                s = s + s.T - np.diag(np.diag(s))
+                u = np.asarray(u, dtype=float)
+                lam, vec = np.linalg.eigh(m_half @ s @ m_half)
+                lam = np.clip(lam, 0.0, 1.0 - 1e-12)
+                small = lam < 1e-12
+                safe = np.where(small, 1.0, lam)
+                f_half = np.where(small, 0.5, (1.0 / np.sqrt(1.0 - lam) - 1.0) / safe)
+                f_inv = 1.0 / (1.0 - lam)
+                r_half = m_half @ (vec * f_half) @ vec.T @ m_half
+                r_inv = m_half @ (vec * f_inv) @ vec.T @ m_half
+                score = u + s @ (r_half @ u)
+                meat += np.outer(score, score)
+                za_z = s + s @ r_half @ s
+                zi_z = s + s @ r_inv @ s
+                w = za_z @ c  # k x q
+                d = np.einsum("kq,kl,lq->q", c, zi_z, c)
+                wmw = np.einsum("kq,kl,lq->q", w, m, w)
+                sum_d += d
+                sum_d2 += d * d
+                sum_wmw += wmw
+                sum_dwmw += d * wmw
+                cc += np.einsum("kq,lq->qkl", w, w)
+                seen += 1
+        if seen:
+            yield pd.DataFrame(
+                {"partial": [np.concatenate([[seen], meat.ravel(), sum_d, sum_d2, sum_wmw, sum_dwmw, cc.ravel()])]}
+            )
+
+    return run
+
+
+def ols_cr2(
+    df: DataFrame,
+    y: str,
+    xs: Sequence[str],
+    cluster: str,
+    term_names: Sequence[str] | None = None,
+    intercept_name: str = INTERCEPT,
+) -> tuple[Fit, np.ndarray]:
+    """Least squares with CR2 cluster-robust errors and Satterthwaite df.
+
+    CR2 (Bell and McCaffrey) scales each cluster's residuals by
+    (I - H_gg)^-1/2 before forming the sandwich meat; no G/(G-1) factor is
+    applied. The degrees of freedom of each coefficient are
+    (sum l)^2 / sum l^2 over the eigenvalues l of G'G, where
+    G'G = diag(d_g) - W'MW, and both sums reduce to sums over clusters of
+    scalars and k x k matrices. Three passes: moments, one grouped
+    aggregate of per-cluster Gram blocks and scores (map-side partials, so a
+    hot cluster is no special case), and one partition-wise numpy pass over
+    the per-cluster rows whose partial sums Spark adds up.
+
+    Returns the fit (t p-values need the returned per-term df).
+    """
+    xs = list(xs)
+    used = list(dict.fromkeys([y, *xs, cluster]))
+    data = complete_rows(df.select(*used), used)
+    n, means, cross = moments(data, [*xs, y])
+    p = len(xs)
+    k = p + 1
+    sxx = cross[:p, :p]
+    b = _solve(sxx, cross[:p, p]) if p else np.zeros(0)
+    a = float(means[p])
+    x_means = means[:p]
+    m = np.zeros((k, k))
+    m[0, 0] = 1.0 / n
+    m[1:, 1:] = _inv(sxx)
+    evals, evecs = np.linalg.eigh(m)
+    m_half = (evecs * np.sqrt(np.clip(evals, 0.0, None))) @ evecs.T
+    z = [F.lit(1.0)] + [F.col(x).cast("double") - F.lit(float(mu)) for x, mu in zip(xs, x_means)]
+    pred = F.lit(a)
+    for zj, bj in zip(z[1:], b):
+        pred = pred + F.lit(float(bj)) * zj
+    resid = F.col(y).cast("double") - pred
+    iu = list(zip(*np.triu_indices(k)))
+    per_cluster = data.groupBy(cluster).agg(
+        *[F.sum(z[i] * z[j]).alias(f"s{i}_{j}") for i, j in iu],
+        *[F.sum(z[i] * resid).alias(f"u{i}") for i in range(k)],
+    )
+    packed = per_cluster.select(
+        F.array(*[F.col(f"s{i}_{j}") for i, j in iu]).alias("_s"),
+        F.array(*[F.col(f"u{i}") for i in range(k)]).alias("_u"),
+    )
+    t = _to_beta(x_means)
+    contrasts = t.T  # column j maps coefficient j of (intercept, slopes) to centred coordinates
+    q = k
+    parts = packed.mapInPandas(_cr2_partials(k, m, m_half, contrasts), _CR2_PARTIAL)
+    total = parts.select(array_to_vector("partial").alias("p")).agg(Summarizer.sum(F.col("p")).alias("s")).first()
+    if total is None or total["s"] is None:
+        raise ValueError("no rows to fit")
+    s = total["s"].toArray()
+    g = int(round(s[0]))
+    pos = 1
+    meat = s[pos : pos + k * k].reshape(k, k)
+    pos += k * k
+    sum_d, sum_d2, sum_wmw, sum_dwmw = (s[pos + i * q : pos + (i + 1) * q] for i in range(4))
+    pos += 4 * q
+    cc = s[pos : pos + q * k * k].reshape(q, k, k)
+    df_terms = np.empty(q)
+    for j in range(q):
+        mc = m @ cc[j]
+        trace = sum_d[j] - sum_wmw[j]
+        frob = sum_d2[j] - 2.0 * sum_dwmw[j] + float(np.trace(mc @ mc))
+        df_terms[j] = trace * trace / frob if frob > 0 else float("nan")
+    sse_row = data.agg(F.sum(resid * resid).alias("sse")).first()
+    coef = np.concatenate([[a - x_means @ b], b])
+    fit = Fit(
+        outcome=y,
+        terms=[intercept_name, *(term_names or xs)],
+        coef=coef,
+        cov=t @ (m @ meat @ m) @ t.T,
+        n=n,
+        k=k,
+        sse=float(sse_row["sse"] or 0.0),
+        sst=float(cross[p, p]),
+        errors="cr2",
+        n_clusters=g,
+        x_means=x_means,
+        sxx_inv=m[1:, 1:],
+    )
+    return fit, df_terms

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwork.functions.random import hash_normal
-from fieldwork.functions.stats import Z_80, Z_975, normal_sf_two_sided, t_sf_two_sided
-from fieldwork.operators.linear import indicator_columns, ols, tsls
+from fieldwork.functions.stats import Z_80, Z_975, normal_sf_two_sided, t_ppf, t_sf_two_sided
+from fieldwork.operators.linear import indicator_columns, ols, ols_cr2, tsls
 from fieldwork.plans.experiment import OUTCOMES, clean_platform
 
 
@@ -130,6 +130,37 @@ def ols_cluster_table(spark: SparkSession, table: DataFrame, outcome: str = "con
     )
 
 
+def ols_cluster_cr2_table(spark: SparkSession, table: DataFrame, outcome: str = "converted") -> DataFrame:
+    """CR2 cluster-robust fit of an outcome on treatment, covariates and block effects.
+
+    Errors follow the small-cluster correction of Bell and McCaffrey; each
+    coefficient gets its own Satterthwaite degrees of freedom, which set its
+    t p-value and 95% interval. Clusters are ``cluster_id``.
+    """
+    design, dummies, labels = block_design(table)
+    fit, dfs = ols_cr2(
+        design.withColumn("treat", F.col("treat").cast("double")),
+        outcome,
+        [*REGRESSION_COVARIATES, *dummies],
+        "cluster_id",
+        term_names=[*REGRESSION_COVARIATES, *labels],
+        intercept_name="(Intercept)",
+    )
+    rows = []
+    for term, b, se, d in zip(fit.terms, fit.coef, fit.std_error, dfs):
+        stat = b / se if se > 0 else float("nan")
+        ok = se > 0 and d > 0 and math.isfinite(d)
+        p = t_sf_two_sided(stat, d) if ok else float("nan")
+        half = t_ppf(0.975, d) * se if ok else float("nan")
+        rows.append((term, float(b), float(se), float(stat), float(p), float(b - half), float(b + half), float(d), outcome))
+    return _rows_df(
+        spark,
+        rows,
+        "term string, estimate double, std_error double, statistic double, p_value double, "
+        "conf_low double, conf_high double, df double, outcome string",
+    )
+
+
 def effect_report(spark: SparkSession, table: DataFrame, outcomes=("converted", "post_clicks", "retained_any")) -> DataFrame:
     dim = {r["outcome"]: r["ate"] for r in diff_in_means(table, outcomes).collect()}
     fits = adjusted_effects(table, outcomes)

@@ -7,7 +7,7 @@ import pytest
 
 from fieldwork.functions.stats import f_sf, t_ppf, t_sf_two_sided
 from fieldwork.operators.dense import ridge
-from fieldwork.operators.linear import ols, tsls
+from fieldwork.operators.linear import ols, ols_cr2, tsls
 
 
 def _design(n=400, seed=0):
@@ -109,3 +109,47 @@ def test_distribution_tails():
     assert t_ppf(0.975, 93) == pytest.approx(1.985802, rel=1e-6)
     assert f_sf(5.771, 1, 93) == pytest.approx(0.0183, abs=1e-4)
     assert t_sf_two_sided(40.0, 93) < 1e-50
+
+
+def test_cr2_matches_full_hat_matrix(spark):
+    # made-up clustered data; one cluster holds a quarter of the rows
+    rng = np.random.default_rng(3)
+    n, groups = 300, 12
+    g = rng.integers(0, groups, n)
+    g[:80] = 0
+    x1 = rng.normal(size=n)
+    x2 = (rng.random(n) < 0.5).astype(float)
+    y = 1 + 0.5 * x1 + 0.3 * x2 + rng.normal(size=n) + 0.3 * g / groups
+    df = spark.createDataFrame(
+        [(float(a), float(b), float(c), int(d)) for a, b, c, d in zip(y, x1, x2, g)],
+        "y double, x1 double, x2 double, g int",
+    )
+    fit, dfs = ols_cr2(df, "y", ["x1", "x2"], "g")
+
+    x = np.column_stack([np.ones(n), x1, x2])
+    m = np.linalg.inv(x.T @ x)
+    beta = m @ x.T @ y
+    e = y - x @ beta
+    h = x @ m @ x.T
+    meat = np.zeros((3, 3))
+    adjust = {}
+    for c in np.unique(g):
+        idx = np.where(g == c)[0]
+        w, v = np.linalg.eigh(np.eye(len(idx)) - h[np.ix_(idx, idx)])
+        adjust[c] = v @ np.diag(w**-0.5) @ v.T
+        s = x[idx].T @ adjust[c] @ e[idx]
+        meat += np.outer(s, s)
+    se = np.sqrt(np.diag(m @ meat @ m))
+    np.testing.assert_allclose(fit.coef, beta, rtol=1e-9)
+    np.testing.assert_allclose(fit.std_error, se, rtol=1e-9)
+    resid_maker = np.eye(n) - h
+    for j in range(3):
+        unit = np.zeros(3)
+        unit[j] = 1.0
+        cols = []
+        for c in np.unique(g):
+            idx = np.where(g == c)[0]
+            cols.append(resid_maker[:, idx] @ adjust[c] @ x[idx] @ m @ unit)
+        gm = np.column_stack(cols)
+        lam = np.linalg.eigvalsh(gm.T @ gm)
+        assert dfs[j] == pytest.approx(lam.sum() ** 2 / (lam**2).sum(), rel=1e-9)
