@@ -22,6 +22,7 @@ from fieldwork.plans import corpus as cor
 from fieldwork.plans import effects as eff
 from fieldwork.plans import experiment as exp
 from fieldwork.plans import prediction as pred
+from fieldwork.plans import stability as stab
 from fieldwork.plans import survey as sur
 from fieldwork.plans import topics as top
 from fieldwork.plans import web
@@ -685,6 +686,10 @@ def ridge_prediction(spark, root):
     return spark.read.parquet(f"{out}/metrics")
 
 
+def seed_stability(spark, root):
+    return stab.seed_stability(_labelled(spark, root))
+
+
 def representation_compare(spark, root):
     labelled = _labelled(spark, root)
     vecs = top.doc_vectors(labelled, top.word_vectors(labelled))

@@ -174,13 +174,14 @@ def lda_topics(
     max_iter: int = 30,
     id_col: str = "wikipedia_movie_id",
     text_col: str = "plot_text",
+    min_df: int = MIN_DF,
 ):
     """Fit LDA on the document-term counts; return (doc shares, topic words, model).
 
     Count vectors come from the dtm vocabulary (sorted, min_df) through a
     fixed-vocabulary CountVectorizerModel, so vector index = term_index.
     """
-    long, vocab = dtm(docs, id_col, text_col)
+    long, vocab = dtm(docs, id_col, text_col, min_df)
     terms = [r["term"] for r in vocab.orderBy("term_index").collect()]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="features")
     feats = cv.transform(docs.select(id_col, vectorizer_tokens(text_col).alias("_tokens"))).select(id_col, "features")
