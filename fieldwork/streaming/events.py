@@ -35,7 +35,7 @@ def daily_rollup(events: DataFrame, allowed_lateness: str = "2 days") -> DataFra
     )
     per_day = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("d"), "event_type").agg(
         F.sum("_n").alias("n_events"),
-        F.count(F.lit(1)).alias("n_users"),
+        F.count("user_id").alias("n_users"),  # a null user_id is no user
         F.sum("_s").alias("_s"),
         F.sum("_nv").alias("_nv"),
     )
