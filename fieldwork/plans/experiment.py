@@ -63,34 +63,40 @@ def check_assignments(assignments: DataFrame) -> None:
         raise ContractViolation(f"assignment rows differ for user_id(s): {ids}")
 
 
-def latest_user_days(user_days: DataFrame, window_only: bool = True) -> DataFrame:
+LATEST_COLUMNS = ("log_date", "cluster_id", "logged_ok", "clicks", "purchase", "active", "ingested_at")
+
+
+def latest_user_days(user_days: DataFrame, window_only: bool = True, columns=LATEST_COLUMNS) -> DataFrame:
     """One row per (user_id, day): the delivery with the latest ingested_at.
 
     Outcomes of days whose logging failed are blanked (null), so they count as
     missing rather than zero. ``arrivals`` counts deliveries of the key.
+
+    Rows equal in (user_id, day, ingested_at) are copies, so taking each
+    column's value at the latest ingested_at (one ``max_by`` per column)
+    picks one delivery. Every buffer is fixed-width, which keeps the
+    de-duplication a hash aggregate: no sort of the largest table. Variable
+    width columns (``source``) may be asked for in ``columns`` at the price
+    of a sort-based aggregate.
     """
     src = user_days
     if window_only:
         src = src.where(F.col("day").between(1, WINDOW_DAYS))
-    latest = F.max_by(
-        F.struct("log_date", "cluster_id", "logged_ok", "clicks", "purchase", "active", "source", "ingested_at"),
-        "ingested_at",
-    )
-    return (
+    picked = [F.max_by(c, "ingested_at").alias(c) for c in columns if c != "ingested_at"]
+    outcome = {"clicks", "purchase", "active"}
+    deduped = (
         src.repartition("user_id")
         .groupBy("user_id", "day")
-        .agg(latest.alias("r"), F.count(F.lit(1)).alias("arrivals"))
-        .select(
-            "user_id",
-            "day",
-            "r.log_date",
-            "r.cluster_id",
-            "r.logged_ok",
-            *[F.when(F.col("r.logged_ok") == 1, F.col(f"r.{c}")).alias(c) for c in ("clicks", "purchase", "active")],
-            "r.source",
-            "r.ingested_at",
-            "arrivals",
-        )
+        .agg(*picked, F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("arrivals"))
+    )
+    return deduped.select(
+        "user_id",
+        "day",
+        *[
+            F.when(F.col("logged_ok") == 1, F.col(c)).alias(c) if c in outcome else F.col(c)
+            for c in columns
+        ],
+        "arrivals",
     )
 
 

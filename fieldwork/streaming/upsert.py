@@ -1,14 +1,21 @@
 """Restartable merge of arriving user-day rows into a de-duplicated table.
 
 The target holds one row per (user_id, day): the delivery with the latest
-``ingested_at`` and the number of deliveries received. Each batch is merged
-copy-on-write: the new version of the table is the aggregate of the previous
-version and the batch's rows, written to its own folder; only then is the
-batch recorded in the progress log. A replayed batch id already in the log
-is skipped, and a batch interrupted before its log entry is simply redone
-into the same version folder, so the final table never counts a row twice.
-Because "latest row" and "count" are both associative, the result is the
-same whatever the batch cuts.
+``ingested_at`` and the number of deliveries received. It is stored as
+merge-on-read Parquet under ``target``:
+
+- ``delta/batch_id=N/`` - batch N's own rows, already reduced to one row per
+  key (so a batch costs in proportion to its size, never to the table);
+- ``base/batch_id=N/`` - an optional compacted snapshot of everything up to
+  batch N, written every ``compact_every`` batches to bound read cost;
+- ``_progress/`` - one log row per committed batch or snapshot.
+
+A batch is committed only after its delta is written; a replayed batch id
+already in the log is skipped, and a batch interrupted before its log entry
+is simply redone into the same folder (overwrite), so nothing is counted
+twice. Readers see only committed folders. Because "latest row" and "count"
+are associative, the current table - the latest snapshot merged with the
+later deltas - equals one pass over all rows, whatever the batch cuts.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ from pyspark.sql import functions as F
 
 KEY = ["user_id", "day"]
 VALUE_COLUMNS = ["log_date", "cluster_id", "logged_ok", "clicks", "purchase", "active", "source", "ingested_at"]
+_LOG_SCHEMA = "batch_id long, kind string, path string"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,17 +35,20 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def committed_batches(spark: SparkSession, target: str) -> DataFrame | None:
+def committed_batches(spark: SparkSession, target: str) -> list[tuple[int, str, str]]:
+    """The progress log: (batch_id, kind, path) rows, a few per batch."""
     log = f"{target}/_progress"
     if not _path_exists(spark, log):
-        return None
-    return spark.read.parquet(log)
+        return []
+    return [(r["batch_id"], r["kind"], r["path"]) for r in spark.read.schema(_LOG_SCHEMA).parquet(log).collect()]
 
 
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Previous version + batch rows -> one row per key, latest delivery kept."""
-    incoming = batch.select(*KEY, *VALUE_COLUMNS, F.lit(1).cast("long").alias("arrivals"))
-    rows = incoming if current is None else current.select(*KEY, *VALUE_COLUMNS, "arrivals").unionByName(incoming)
+    """Rows (with optional ``arrivals``) -> one row per key, latest delivery kept."""
+    rows = batch if "arrivals" in batch.columns else batch.withColumn("arrivals", F.lit(1).cast("long"))
+    rows = rows.select(*KEY, *VALUE_COLUMNS, "arrivals")
+    if current is not None:
+        rows = current.select(*KEY, *VALUE_COLUMNS, "arrivals").unionByName(rows)
     latest = F.max_by(F.struct(*VALUE_COLUMNS), "ingested_at")
     return (
         rows.groupBy(*KEY)
@@ -46,31 +57,58 @@ def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], target: str) -> DataFrame:
-    """Apply numbered batches in order; returns the current target table."""
+def _log_entry(spark: SparkSession, target: str, batch_id: int, kind: str, path: str) -> None:
+    spark.createDataFrame([(batch_id, kind, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{target}/_progress"
+    )
+
+
+def _merged(spark: SparkSession, target: str, log: list[tuple[int, str, str]]) -> DataFrame:
+    """Latest committed snapshot merged with the committed deltas after it."""
+    bases = [b for b, kind, _ in log if kind == "base"]
+    last_base = max(bases) if bases else 0
+    deltas = sorted(b for b, kind, _ in log if kind == "delta" and b > last_base)
+    parts = []
+    if last_base:
+        parts.append(spark.read.parquet(f"{target}/base").where(F.col("batch_id") == last_base).drop("batch_id"))
+    if deltas:
+        parts.append(spark.read.parquet(f"{target}/delta").where(F.col("batch_id").isin(deltas)).drop("batch_id"))
+    if not parts:
+        raise FileNotFoundError(f"no committed batch under {target}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows if not deltas else merge_batch(None, rows)
+
+
+def upsert(
+    spark: SparkSession,
+    batches: Iterable[tuple[int, DataFrame]],
+    target: str,
+    compact_every: int = 0,
+) -> DataFrame:
+    """Apply numbered batches in order; returns the current target table.
+
+    ``compact_every`` > 0 writes a snapshot after every that many batches.
+    """
+    log = committed_batches(spark, target)
+    done = {b for b, kind, _ in log if kind == "delta"}
     for batch_id, batch in batches:
-        log = committed_batches(spark, target)
-        done = log.where(F.col("batch_id") >= batch_id).limit(1).count() > 0 if log is not None else False
-        if done:
+        if batch_id in done:
             continue
-        current = None
-        if log is not None:
-            last = log.orderBy(F.desc("batch_id")).first()
-            current = spark.read.parquet(last["version"])
-        version = f"{target}/v={batch_id:08d}"
-        merge_batch(current, batch).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(batch_id, version)], "batch_id long, version string").write.mode("append").parquet(
-            f"{target}/_progress"
-        )
-    return current_table(spark, target)
+        path = f"{target}/delta/batch_id={batch_id}"
+        merge_batch(None, batch).write.mode("overwrite").parquet(path)
+        _log_entry(spark, target, batch_id, "delta", path)
+        log.append((batch_id, "delta", path))
+        done.add(batch_id)
+        if compact_every and batch_id % compact_every == 0:
+            snap = f"{target}/base/batch_id={batch_id}"
+            _merged(spark, target, log).write.mode("overwrite").parquet(snap)
+            _log_entry(spark, target, batch_id, "base", snap)
+            log.append((batch_id, "base", snap))
+    return _merged(spark, target, log)
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    log = committed_batches(spark, target)
-    if log is None:
-        raise FileNotFoundError(f"no committed batch under {target}")
-    last = log.orderBy(F.desc("batch_id")).first()
-    return spark.read.parquet(last["version"])
+    return _merged(spark, target, committed_batches(spark, target))
 
 
 def arrival_batches(user_days: DataFrame, unit: str = "day") -> list[tuple[int, DataFrame]]:
