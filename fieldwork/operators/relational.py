@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.operators.ordering import exact_quantiles, with_row_number, with_suffix_min
@@ -43,18 +43,19 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, column: str, include_null: bool = True) -> DataFrame:
     """Frequency of each value, most frequent first (ties by value, null last).
 
-    The ranking window runs over the grouped result, one row per distinct
-    value of a categorical column.
+    Ranks are global positions over the grouped result computed with range
+    partitions (``with_row_number``), so a long-tailed column with many
+    distinct values is never ranked inside one task.
     """
     src = df if include_null else df.where(F.col(column).isNotNull())
     counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
     total = src.count()
-    w = Window.orderBy(F.desc("count"), F.asc_nulls_last(column))
-    return counts.select(
+    ranked = with_row_number(counts, [F.desc("count"), F.asc_nulls_last(column)], "_rank")
+    return ranked.select(
         column,
         "count",
         (F.col("count") / F.lit(float(total) if total else None)).alias("share"),
-        F.row_number().over(w).cast("int").alias("rank"),
+        F.col("_rank").cast("int").alias("rank"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.patterns import collapse_ws
 from fieldwork.operators.html import html_nodes, page_texts
+from fieldwork.operators.ordering import with_row_number
 
 INTEREST_HEADINGS = ["Research Interests", "Areas of Interest"]
 # optional honorific, optional rank word, 'Professor' and the rest of the line
@@ -231,8 +232,8 @@ def person_items(pages: DataFrame, profiles: DataFrame | None = None) -> DataFra
 
 def interest_counts(pages: DataFrame) -> DataFrame:
     counts = person_items(pages).groupBy("item").agg(F.count(F.lit(1)).alias("n_people"))
-    w = Window.orderBy(F.desc("n_people"), F.asc("item"))
-    return counts.select("item", "n_people", F.row_number().over(w).cast("int").alias("rank"))
+    ranked = with_row_number(counts, [F.desc("n_people"), F.asc("item")], "_rank")
+    return ranked.select("item", "n_people", F.col("_rank").cast("int").alias("rank"))
 
 
 def join_items(pages: DataFrame) -> DataFrame:
