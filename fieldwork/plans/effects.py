@@ -432,13 +432,13 @@ def noncompliance_report(spark: SparkSession, table: DataFrame, outcomes=("conve
 
 # --- A/A splits ------------------------------------------------------------------
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 20  # upper bound on hash-bucket bits per replicate
 
 
 def aa_test(table: DataFrame, iters: int = 200, salt: str = "aa-v1", outcome: str = "converted") -> DataFrame:
     """Difference in mean outcome between two halves of control, per replicate.
 
-    Replicate ``iter`` ranks control units by md5(user_id, iter, salt) and
+    Replicate ``iter`` ranks control units by a hash of (user_id, iter, salt) and
     puts the first floor(n/2) in group A. Instead of sorting iters x units,
     the rank threshold is found by selection: counts per (iter, hash bucket)
     locate the bucket holding the split point, and only units of that bucket
@@ -447,11 +447,14 @@ def aa_test(table: DataFrame, iters: int = 200, salt: str = "aa-v1", outcome: st
     ctrl = table.where(F.col("treat") == 0).select("user_id", F.col(outcome).cast("double").alias("_y"))
     n_ctrl, s_ctrl = ctrl.agg(F.count(F.lit(1)), F.sum("_y")).first()
     s_ctrl = s_ctrl or 0.0
-    digest = F.md5(F.concat_ws(":", F.col("user_id").cast("string"), F.col("iter").cast("string"), F.lit(salt)))
-    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    # about sqrt(n) buckets per replicate balances the per-bucket table (iters x buckets)
+    # against the boundary bucket ranked exactly (iters x n / buckets)
+    bits = min(_BUCKET_BITS, max(4, round(math.log2(max(n_ctrl, 1)) / 2)))
+    # 32-bit key from a JVM-side 64-bit hash of (user_id, iter, salt): no string building per row
+    h = F.shiftrightunsigned(F.xxhash64(F.col("user_id"), F.col("iter"), F.lit(salt)), 32)
     rep = ctrl.select("user_id", "_y", F.explode(F.sequence(F.lit(1), F.lit(iters))).alias("iter")).select(
         "user_id", "_y", "iter", h.alias("_h")
-    ).withColumn("_b", F.shiftright("_h", 32 - _BUCKET_BITS))
+    ).withColumn("_b", F.shiftright("_h", 32 - bits))
     per_bucket = rep.groupBy("iter", "_b").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_sy"))
     from pyspark.sql import Window
 
