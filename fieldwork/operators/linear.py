@@ -163,13 +163,16 @@ def _score_meat(
             for j in range(p)
         ]
         per_cluster = df.groupBy(cluster).agg(*sums)
-        aggs = [F.count(F.lit(1)).alias("g")]
-        for k in range(len(outcomes)):
-            for i in range(p):
-                for j in range(i, p):
-                    aggs.append(F.sum(F.col(f"s{k}_{i}") * F.col(f"s{k}_{j}")).alias(f"m{k}_{i}_{j}"))
-        row = per_cluster.agg(*aggs).first()
-        g = int(row["g"])
+        # the meat sum_g s_g s_g' per outcome: numpy cross-products of the
+        # per-cluster score rows inside each partition, summed by Spark
+        q = len(outcomes)
+        packed = per_cluster.select(F.array(*[F.col(f"s{k}_{j}") for k in range(q) for j in range(p)]).alias("_s"))
+        parts = packed.mapInPandas(_meat_partials(q, p), _MEAT_PARTIAL)
+        total = parts.select(array_to_vector("partial").alias("v")).agg(Summarizer.sum(F.col("v")).alias("t")).first()
+        flat = total["t"].toArray() if total is not None and total["t"] is not None else np.zeros(1 + q * p * p)
+        g = int(round(flat[0]))
+        blocks = flat[1:].reshape(q, p, p)
+        row = {f"m{k}_{i}_{j}": float(blocks[k, i, j]) for k in range(q) for i in range(p) for j in range(i, p)}
     else:
         aggs = []
         for k, y in enumerate(outcomes):
@@ -189,6 +192,27 @@ def _score_meat(
     return out, g
 
 
+_MEAT_PARTIAL = T.StructType([T.StructField("partial", T.ArrayType(T.DoubleType()))])
+
+
+def _meat_partials(q: int, p: int):
+    """Per partition: number of clusters and sum of s s' for each of q outcomes."""
+
+    def run(batches):
+        g = 0
+        meat = np.zeros((q, p, p))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            s = np.nan_to_num(np.stack(pdf["_s"].to_numpy()).astype(np.float64)).reshape(len(pdf), q, p)
+            meat += np.einsum("gqi,gqj->qij", s, s)
+            g += len(pdf)
+        if g:
+            yield pd.DataFrame({"partial": [np.concatenate([[g], meat.ravel()])]})
+
+    return run
+
+
 def _to_beta(x_means: np.ndarray) -> np.ndarray:
     """Map centred coordinates (a, b) to (intercept, b): intercept = a - xbar'b."""
     p = len(x_means) + 1
