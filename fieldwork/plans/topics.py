@@ -223,16 +223,32 @@ def word_vectors(
     dim: int = 100,
     window: int = 5,
     min_count: int = 2,
-    partitions: int = 1,
+    partitions: int | None = None,
     id_col: str = "wikipedia_movie_id",
     text_col: str = "plot_text",
+    docs_per_partition: int = 50_000,
+    epochs: int = 5,
 ) -> DataFrame:
-    """Skip-gram vectors (Spark ML Word2Vec). With one partition the input
-    order is fixed (sorted by document id), so a rerun gives the same rows;
-    more partitions train in parallel at the cost of that guarantee."""
-    sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens")).orderBy(id_col).coalesce(1)
+    """Skip-gram vectors (Spark ML Word2Vec).
+
+    ``partitions`` = number of parallel training partitions; by default one
+    per ``docs_per_partition`` documents (at most the cluster's default
+    parallelism), so a small corpus trains on one worker and a large one in
+    parallel. With one partition the sentences are sorted by document id in
+    a single input partition, so a rerun gives the same rows; with several,
+    each partition's shard is a fixed function of the sorted input and its
+    seed is derived from the partition index. ``epochs`` passes over the
+    corpus (five, the usual default of skip-gram trainers).
+    """
+    sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens")).orderBy(id_col)
+    if partitions is None:
+        n_docs = sentences.count()
+        cap = docs.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(cap, n_docs // docs_per_partition))
+    if partitions == 1:
+        sentences = sentences.coalesce(1)
     w2v = Word2Vec(
-        vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, numPartitions=partitions,
+        vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, numPartitions=partitions, maxIter=epochs,
         inputCol="tokens", outputCol="_v", maxSentenceLength=1000,
     )
     model = w2v.fit(sentences)
