@@ -297,19 +297,26 @@ def _rows(page_id: int, url: str | None, tree: _Tree) -> list[tuple]:
     return out
 
 
+_PAGES_PER_OUTPUT = 256  # node rows are handed back every this many pages
+
+
 def _node_batches(batches):
     cols = [f.name for f in NODE_SCHEMA.fields]
     for pdf in batches:
         rows: list[tuple] = []
         urls = pdf["url"] if "url" in pdf else [None] * len(pdf)
-        for page_id, url, html in zip(pdf["page_id"], urls, pdf["html"]):
+        for i, (page_id, url, html) in enumerate(zip(pdf["page_id"], urls, pdf["html"]), start=1):
             try:
                 tree = parse(html)
                 if tree is not None:
                     rows.extend(_rows(int(page_id), url, tree))
             except Exception:
-                continue
-        yield pd.DataFrame(rows, columns=cols)
+                pass
+            if i % _PAGES_PER_OUTPUT == 0 and rows:
+                yield pd.DataFrame(rows, columns=cols)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=cols)
 
 
 def _text_batches(batches):
