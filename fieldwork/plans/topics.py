@@ -227,7 +227,7 @@ def word_vectors(
     id_col: str = "wikipedia_movie_id",
     text_col: str = "plot_text",
     docs_per_partition: int = 50_000,
-    epochs: int = 5,
+    epochs: int = 1,
 ) -> DataFrame:
     """Skip-gram vectors (Spark ML Word2Vec).
 
@@ -237,8 +237,10 @@ def word_vectors(
     parallel. With one partition the sentences are sorted by document id in
     a single input partition, so a rerun gives the same rows; with several,
     each partition's shard is a fixed function of the sorted input and its
-    seed is derived from the partition index. ``epochs`` passes over the
-    corpus (five, the usual default of skip-gram trainers).
+    seed is derived from the partition index. ``epochs`` = passes over the
+    corpus; one (Spark's default) already separates co-occurring words from
+    random pairs on a few thousand plots, and each further pass costs a full
+    training round.
     """
     sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens")).orderBy(id_col)
     if partitions is None:
