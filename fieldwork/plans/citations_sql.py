@@ -57,3 +57,26 @@ SELECT author_id, position, bib_title AS title,
        CASE WHEN regexp_full_match(bib_pub_year, '[0-9]{{4}}') THEN bib_pub_year::INTEGER END AS pub_year
 FROM f WHERE position <= 5
 """
+
+CITATION_REPORT_SQL = """
+WITH e AS (SELECT author_id, unnest(cites_per_year) AS c FROM scholar_records),
+s AS (SELECT author_id, c.year AS year, c.cites AS cites FROM e),
+agg AS (
+  SELECT author_id, count(*)::INTEGER AS years_observed, sum(cites)::BIGINT AS total_cites,
+         median(cites::DOUBLE) AS median_cites, min(year) AS first_year, max(year) AS last_year
+  FROM s GROUP BY author_id
+),
+spine AS (
+  SELECT author_id, unnest(range(first_year, last_year + 1))::INTEGER AS year FROM agg
+  WHERE first_year IS NOT NULL
+),
+zf AS (
+  SELECT sp.author_id, median(coalesce(s.cites, 0)::DOUBLE) AS median_zero_filled
+  FROM spine sp LEFT JOIN s ON s.author_id = sp.author_id AND s.year = sp.year
+  GROUP BY sp.author_id
+)
+SELECT r.author_id, r.name, coalesce(a.years_observed, 0) AS years_observed,
+       coalesce(a.total_cites, 0) AS total_cites, a.median_cites, zf.median_zero_filled,
+       a.first_year, a.last_year
+FROM scholar_records r LEFT JOIN agg a ON a.author_id = r.author_id LEFT JOIN zf ON zf.author_id = r.author_id
+"""

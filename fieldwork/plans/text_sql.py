@@ -149,3 +149,37 @@ r AS (SELECT wikipedia_movie_id,
       FROM k)
 SELECT wikipedia_movie_id, CASE WHEN rk <= ceil(0.25 * n) THEN 'test' ELSE 'train' END AS split FROM r
 """
+
+# score vectors: 0-based position of the largest non-NaN element, smallest position on ties
+DOMINANT_TOPIC_SQL = """
+WITH e AS (
+  SELECT vec_id, generate_subscripts(embedding, 1) AS pos, unnest(embedding)::DOUBLE AS v FROM embeddings
+),
+r AS (
+  SELECT vec_id, pos, v, row_number() OVER (PARTITION BY vec_id ORDER BY v DESC, pos) AS rk
+  FROM e WHERE v IS NOT NULL AND NOT isnan(v)
+)
+SELECT x.vec_id, (r.pos - 1)::INTEGER AS dominant, r.v AS max_value
+FROM embeddings x LEFT JOIN r ON r.vec_id = x.vec_id AND r.rk = 1
+"""
+
+TOPIC_COUNTS_SQL = f"""
+WITH d AS ({DOMINANT_TOPIC_SQL})
+SELECT dominant, count(*) AS n_docs, count(*)::DOUBLE / (SELECT count(*) FROM embeddings) AS share
+FROM d GROUP BY dominant
+"""
+
+# the n smallest digests md5('123:' || id || ':' || text || ':' || copy number); all rows when at most n
+SAMPLE_N_SQL = """
+WITH c AS (
+  SELECT wikipedia_movie_id, plot_text, count(*) AS m FROM plot_summaries GROUP BY wikipedia_movie_id, plot_text
+),
+e AS (SELECT wikipedia_movie_id, plot_text, unnest(range(1, m + 1)) AS k FROM c),
+h AS (
+  SELECT wikipedia_movie_id, plot_text,
+         md5(concat_ws(':', '123', coalesce(CAST(wikipedia_movie_id AS VARCHAR), chr(0)),
+                       coalesce(plot_text, chr(0)), CAST(k AS VARCHAR))) AS digest
+  FROM e
+)
+SELECT wikipedia_movie_id, plot_text FROM h ORDER BY digest LIMIT 800
+"""

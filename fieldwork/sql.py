@@ -61,6 +61,7 @@ def oracle_queries() -> dict[str, str]:
         "h_index": C.H_INDEX_SQL,
         "flatten_records": C.FLATTEN_RECORDS_SQL,
         "first_n_per_key": C.FIRST_N_PER_KEY_SQL,
+        "citation_report": C.CITATION_REPORT_SQL,
         "dtm": T.DTM_SQL,
         "term_totals": T.TERM_TOTALS_SQL,
         "top_terms": T.TOP_TERMS_SQL,
@@ -74,4 +75,7 @@ def oracle_queries() -> dict[str, str]:
         "left_join_enrich": T.LEFT_JOIN_ENRICH_SQL,
         "release_year": T.RELEASE_YEAR_SQL,
         "train_test_split": T.TRAIN_TEST_SPLIT_SQL,
+        "dominant_topic": T.DOMINANT_TOPIC_SQL,
+        "topic_counts": T.TOPIC_COUNTS_SQL,
+        "sample_n": T.SAMPLE_N_SQL,
     }
