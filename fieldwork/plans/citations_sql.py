@@ -80,3 +80,19 @@ SELECT r.author_id, r.name, coalesce(a.years_observed, 0) AS years_observed,
        a.first_year, a.last_year
 FROM scholar_records r LEFT JOIN agg a ON a.author_id = r.author_id LEFT JOIN zf ON zf.author_id = r.author_id
 """
+
+PIVOT_SERIES_SQL = f"""
+WITH e AS (SELECT author_id, unnest(cites_per_year) AS c FROM scholar_records),
+t AS (
+  SELECT r.author_id, coalesce(sum(e.c.cites), 0) AS total
+  FROM scholar_records r LEFT JOIN e ON e.author_id = r.author_id GROUP BY r.author_id
+),
+top AS (SELECT author_id, row_number() OVER (ORDER BY total DESC, author_id) AS slot FROM t QUALIFY slot <= 5),
+s AS ({CITATION_SERIES_SQL})
+SELECT s.year,
+       max(s.cites) FILTER (WHERE top.slot = 1) AS a1, max(s.cites) FILTER (WHERE top.slot = 2) AS a2,
+       max(s.cites) FILTER (WHERE top.slot = 3) AS a3, max(s.cites) FILTER (WHERE top.slot = 4) AS a4,
+       max(s.cites) FILTER (WHERE top.slot = 5) AS a5
+FROM s JOIN top ON top.author_id = s.author_id
+GROUP BY s.year
+"""
