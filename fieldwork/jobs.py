@@ -69,6 +69,28 @@ def experiment_effect_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/effects")
 
 
+def user_outcomes(spark, root):
+    """Per unit: post-assignment clicks, purchases, observed days, missing share, conversion."""
+    return _analysis(spark, root).select(*exp.USER_OUTCOME_COLUMNS)
+
+
+def retention(spark, root):
+    """Per unit: active days in the window and whether the unit came back at all."""
+    return _analysis(spark, root).select("user_id", "treat", "days_active", "retained_any")
+
+
+def itt(spark, root):
+    return eff.itt_table(spark, _analysis(spark, root, passes=3))
+
+
+def tot_2sls(spark, root):
+    return eff.tot_2sls_table(spark, _analysis(spark, root, passes=3))
+
+
+def multi_outcome_fit(spark, root):
+    return eff.multi_outcome_fit(spark, _analysis(spark, root, passes=3))
+
+
 def ate_diff_in_means(spark, root):
     return eff.diff_in_means(_analysis(spark, root))
 

@@ -430,6 +430,70 @@ def noncompliance_report(spark: SparkSession, table: DataFrame, outcomes=("conve
     )
 
 
+def itt_table(spark: SparkSession, table: DataFrame, outcomes=("converted", "post_clicks", "retained_any")) -> DataFrame:
+    """Intention-to-treat: each outcome on treat and block effects, cluster-robust errors.
+
+    All outcomes share one moment pass and one score pass; p-values are
+    two-sided normal.
+    """
+    data = table.withColumn("treat", F.col("treat").cast("double"))
+    design, dummies, _ = block_design(data)
+    fits = ols(design, list(outcomes), ["treat", *dummies], errors="cluster", cluster="cluster_id")
+    rows = []
+    for y in outcomes:
+        b, se = fits[y].term("treat")
+        z = b / se if se > 0 else float("nan")
+        rows.append((y, b, se, z, normal_sf_two_sided(z), fits[y].n, fits[y].n_clusters))
+    return _rows_df(
+        spark, rows, "outcome string, itt double, std_err double, z double, p_value double, n bigint, n_clusters bigint"
+    )
+
+
+def tot_2sls_table(spark: SparkSession, table: DataFrame, outcomes=("converted", "post_clicks", "retained_any")) -> DataFrame:
+    """Treatment-on-treated by two-stage least squares per outcome.
+
+    ``received`` is instrumented by ``treat``; block indicators enter both
+    stages; errors are cluster-robust by cluster_id with projected regressors
+    and structural residuals. Units with unknown receipt are dropped.
+    """
+    data = table.where(F.col("received").isNotNull()).select(
+        "*", F.col("treat").cast("double").alias("_z"), F.col("received").cast("double").alias("_d")
+    )
+    design, dummies, _ = block_design(data)
+    first = ols(design, "_d", ["_z", *dummies])
+    rows = []
+    for y in outcomes:
+        iv = tsls(design, y, endog=["_d"], instruments=["_z"], exog=dummies, cluster="cluster_id")
+        b, se = iv.term("_d")
+        z = b / se if se > 0 else float("nan")
+        rows.append((y, b, se, z, normal_sf_two_sided(z), first.term("_z")[0], iv.n))
+    return _rows_df(
+        spark,
+        rows,
+        "outcome string, tot double, std_err double, z double, p_value double, first_stage double, n bigint",
+    )
+
+
+def multi_outcome_fit(spark: SparkSession, table: DataFrame, outcomes=MULTIPLE_OUTCOMES) -> DataFrame:
+    """Treatment coefficient of many outcomes from one shared regression pass.
+
+    Design as in the effect report (treat, baseline_activity, pre_metric,
+    block effects); one moment pass and one cluster score pass serve every
+    outcome, instead of one job per outcome.
+    """
+    fits = adjusted_effects(table, outcomes)
+    rows = []
+    for y in outcomes:
+        b, se = fits[y].term("treat")
+        z = b / se if se > 0 else float("nan")
+        rows.append((y, b, se, z, normal_sf_two_sided(z), fits[y].n, float(fits[y].r_squared)))
+    return _rows_df(
+        spark,
+        rows,
+        "outcome string, tau_hat double, std_err double, z double, p_value double, n bigint, r_squared double",
+    )
+
+
 # --- A/A splits ------------------------------------------------------------------
 
 _BUCKET_BITS = 20  # upper bound on hash-bucket bits per replicate

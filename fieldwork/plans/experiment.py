@@ -149,6 +149,10 @@ def analysis_table_from(assignments: DataFrame, users: DataFrame, user_days: Dat
     )
 
 
+USER_OUTCOME_COLUMNS = [
+    "user_id", "treat", "block", "platform", "cluster_id", "post_clicks", "post_purchases",
+    "days_observed", "missing_share", "converted",
+]
 ANALYSIS_COLUMNS = [
     "user_id", "treat", "block", "platform", "cluster_id", "baseline_activity", "pre_metric",
     "post_clicks", "post_purchases", "days_observed", "missing_share", "converted", "days_active",

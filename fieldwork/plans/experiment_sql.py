@@ -360,3 +360,13 @@ a AS (SELECT l_suppkey, p, rank,
       FROM r)
 SELECT l_suppkey, p, rank, least(1.0, adj) AS bh_p, least(1.0, adj) <= 0.05 AS reject FROM a
 """
+
+USER_OUTCOMES_SQL = f"""
+SELECT user_id, treat, block, platform, cluster_id, post_clicks, post_purchases, days_observed, missing_share,
+       converted
+FROM ({ANALYSIS_TABLE_SQL})
+"""
+
+RETENTION_SQL = f"""
+SELECT user_id, treat, days_active, retained_any FROM ({ANALYSIS_TABLE_SQL})
+"""

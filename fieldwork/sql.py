@@ -18,6 +18,8 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
         "experiment_analysis_table": E.ANALYSIS_TABLE_SQL,
+        "user_outcomes": E.USER_OUTCOMES_SQL,
+        "retention": E.RETENTION_SQL,
         "ate_diff_in_means": E.DIFF_IN_MEANS_SQL,
         "balance_means": E.BALANCE_MEANS_SQL,
         "balance_smd": E.BALANCE_SMD_SQL,
