@@ -226,15 +226,17 @@ def word_vectors(
     partitions: int | None = None,
     id_col: str = "wikipedia_movie_id",
     text_col: str = "plot_text",
-    docs_per_partition: int = 50_000,
+    docs_per_partition: int = 500,
     epochs: int = 1,
+    max_partitions: int = 64,
 ) -> DataFrame:
     """Skip-gram vectors (Spark ML Word2Vec).
 
     ``partitions`` = number of parallel training partitions; by default one
-    per ``docs_per_partition`` documents (at most the cluster's default
-    parallelism), so a small corpus trains on one worker and a large one in
-    parallel. With one partition the sentences are sorted by document id in
+    per ``docs_per_partition`` documents, at most ``max_partitions`` (shard
+    models are averaged after every pass, so very many small shards cost
+    accuracy) and at most the cluster's default parallelism. A small corpus
+    trains on one worker, a large one in parallel. With one partition the sentences are sorted by document id in
     a single input partition, so a rerun gives the same rows; with several,
     each partition's shard is a fixed function of the sorted input and its
     seed is derived from the partition index. ``epochs`` = passes over the
@@ -245,7 +247,7 @@ def word_vectors(
     sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens")).orderBy(id_col)
     if partitions is None:
         n_docs = sentences.count()
-        cap = docs.sparkSession.sparkContext.defaultParallelism
+        cap = min(max_partitions, docs.sparkSession.sparkContext.defaultParallelism)
         partitions = max(1, min(cap, n_docs // docs_per_partition))
     if partitions == 1:
         sentences = sentences.coalesce(1)
