@@ -28,3 +28,14 @@ SELECT line_no, candidate,
        AND regexp_full_match(candidate, '[A-Za-z0-9@$!%*?&]+') AS strong
 FROM c
 """
+
+VALIDATE_EMAIL_SQL = r"""
+WITH t AS (
+  SELECT line_no, list_filter(string_split_regex(text, '\s+'), lambda x: x <> '') AS toks FROM contact_lines
+),
+e AS (SELECT line_no, generate_subscripts(toks, 1) AS position, unnest(toks) AS raw FROM t)
+SELECT line_no, position::INTEGER AS position, regexp_replace(raw, '[,;.]+$', '') AS token,
+       regexp_matches(lower(regexp_replace(raw, '[,;.]+$', '')), '^[A-Za-z0-9_.]+@[A-Za-z0-9_.]+\.[A-Za-z0-9_]+$')
+         AS valid
+FROM e WHERE contains(raw, '@') OR contains(raw, '.at.')
+"""

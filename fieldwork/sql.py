@@ -57,6 +57,7 @@ def oracle_queries() -> dict[str, str]:
         "regex_extract_all": K.REGEX_EXTRACT_ALL_SQL,
         "regex_first": K.REGEX_FIRST_SQL,
         "password_strength": K.PASSWORD_STRENGTH_SQL,
+        "validate_email": K.VALIDATE_EMAIL_SQL,
         "citation_series": C.CITATION_SERIES_SQL,
         "median_per_key": C.MEDIAN_PER_KEY_SQL,
         "median_zero_filled": C.MEDIAN_ZERO_FILLED_SQL,
