@@ -268,8 +268,9 @@ def late_arrival_report(user_days: DataFrame) -> DataFrame:
     """Per log date: rows, late rows (> 24 h after the day ended) and delay profile."""
     from fieldwork.operators.ordering import exact_quantiles
 
-    day_end = F.to_timestamp(F.date_add("log_date", 1))
-    delay_h = (F.unix_micros("ingested_at") - F.unix_micros(day_end)) / F.lit(3.6e9)
+    # end of the log date as UTC epoch microseconds: independent of the session time zone
+    day_end_us = F.unix_date(F.date_add("log_date", 1)).cast("long") * F.lit(86_400_000_000)
+    delay_h = (F.unix_micros("ingested_at") - day_end_us) / F.lit(3.6e9)
     rows = user_days.select("log_date", delay_h.alias("delay_h"))
     base = rows.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
