@@ -20,11 +20,28 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldwork.sources.tables import SCHEMAS
 
 
+def utc_instant(wall_clock: str, spark: SparkSession):
+    """A wall-clock UTC time (timestamp without zone) as the instant it names.
+
+    Casting to TIMESTAMP reads the wall clock in the session time zone;
+    ``from_utc_timestamp`` with that zone undoes exactly that shift, so day
+    windows (aligned to the UTC epoch) are UTC calendar days whatever the
+    session zone.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.from_utc_timestamp(F.col(wall_clock).cast("timestamp"), zone)
+
+
+def utc_day(instant):
+    """Calendar date in UTC of an instant, without the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86_400)).cast("int"))
+
+
 def daily_rollup(events: DataFrame, allowed_lateness: str = "2 days") -> DataFrame:
     """Per (UTC day, event_type): events, distinct users and value sum."""
-    # watermarks need TIMESTAMP; event times are wall-clock UTC (session zone UTC)
+    # watermarks need TIMESTAMP; event times are wall-clock UTC
     per_user = (
-        events.withColumn("ts", F.col("ts").cast("timestamp"))
+        events.withColumn("ts", utc_instant("ts", events.sparkSession))
         .withWatermark("ts", allowed_lateness)
         .groupBy(F.window("ts", "1 day").alias("w"), "event_type", "user_id")
         .agg(
@@ -40,7 +57,7 @@ def daily_rollup(events: DataFrame, allowed_lateness: str = "2 days") -> DataFra
         F.sum("_nv").alias("_nv"),
     )
     return per_day.select(
-        F.to_date(F.col("d.start")).alias("day"),
+        utc_day(F.col("d.start")).alias("day"),
         "event_type",
         F.col("n_events").cast("long").alias("n_events"),
         F.col("n_users").cast("long").alias("n_users"),
@@ -75,7 +92,7 @@ def start_daily_rollup(
 
 def batch_daily_rollup(events: DataFrame) -> DataFrame:
     """The same rollup over a static table (the answer a finished stream must give)."""
-    day = F.to_date(F.window(F.col("ts").cast("timestamp"), "1 day")["start"])
+    day = utc_day(utc_instant("ts", events.sparkSession))
     return events.groupBy(day.alias("day"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("user_id").alias("n_users"),
