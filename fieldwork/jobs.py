@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions.time import utc_instant
 from fieldwork.operators import relational as rel
 from fieldwork.operators.html import html_nodes as _html_nodes, page_texts
 from fieldwork.operators.similarity import shared_item_counts
@@ -313,9 +314,9 @@ def events_after_assignment(spark, root, days: int = 14):
     )
     return start.join(agg, "user_id", "left").select(
         "user_id",
-        F.col("assigned_at").cast("timestamp").alias("assigned_at"),
+        utc_instant("assigned_at", spark).alias("assigned_at"),
         F.coalesce("n_events_window", F.lit(0)).cast("long").alias("n_events_window"),
-        F.col("first_other_ts").cast("timestamp").alias("first_other_ts"),
+        utc_instant("first_other_ts", spark).alias("first_other_ts"),
     )
 
 

@@ -17,26 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldwork.functions.time import utc_day, utc_instant
 from fieldwork.sources.tables import SCHEMAS
 
 
-def utc_instant(wall_clock: str, spark: SparkSession):
-    """A wall-clock UTC time (timestamp without zone) as the instant it names.
-
-    Casting to TIMESTAMP reads the wall clock in the session time zone;
-    ``from_utc_timestamp`` with that zone undoes exactly that shift, so day
-    windows (aligned to the UTC epoch) are UTC calendar days whatever the
-    session zone.
-    """
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.from_utc_timestamp(F.col(wall_clock).cast("timestamp"), zone)
-
-
-def utc_day(instant):
-    """Calendar date in UTC of an instant, without the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86_400)).cast("int"))
-
-
 def daily_rollup(events: DataFrame, allowed_lateness: str = "2 days") -> DataFrame:
     """Per (UTC day, event_type): events, distinct users and value sum."""
     # watermarks need TIMESTAMP; event times are wall-clock UTC
