@@ -314,82 +314,93 @@ def ols(
 
 def tsls(
     df: DataFrame,
-    y: str,
+    y: str | Sequence[str],
     endog: Sequence[str],
     instruments: Sequence[str],
     exog: Sequence[str] = (),
     cluster: str | None = None,
     intercept_name: str = INTERCEPT,
-) -> Fit:
+) -> Fit | dict[str, Fit]:
     """Two-stage least squares with an intercept and exogenous regressors.
 
     Regressors X = (1, exog, endog), instruments Z = (1, exog, instruments).
     With cluster-robust errors the scores use the projected regressors
-    Z (Z'Z)^-1 Z'X and structural residuals y - X b.
+    Z (Z'Z)^-1 Z'X and structural residuals y - X b. Several outcomes ``y``
+    sharing one design are fitted together: one moment pass, one pass for
+    the residual sums of squares and one grouped score pass serve them all.
+    Returns one Fit, or a dict when ``y`` is a list.
     """
+    single = isinstance(y, str)
+    ys = [y] if single else list(y)
     endog, instruments, exog = list(endog), list(instruments), list(exog)
     xs = [*exog, *endog]
     zs = [*exog, *instruments]
-    used = list(dict.fromkeys([y, *xs, *zs] + ([cluster] if cluster else [])))
+    used = list(dict.fromkeys([*ys, *xs, *zs] + ([cluster] if cluster else [])))
     data = complete_rows(df.select(*used), used)
-    cols = list(dict.fromkeys([*xs, *zs, y]))
+    cols = list(dict.fromkeys([*xs, *zs, *ys]))
     n, means, cross = moments(data, cols)
     ix = [cols.index(c) for c in xs]
     iz = [cols.index(c) for c in zs]
-    iy = cols.index(y)
     szz = cross[np.ix_(iz, iz)]
     szx = cross[np.ix_(iz, ix)]
-    szy = cross[iz, iy]
     pi = _solve(szz, szx)  # first-stage coefficients, centred
     a_mat = szx.T @ pi  # X' Pz X (centred)
-    b = _solve(a_mat, szx.T @ _solve(szz, szy))
     x_means = means[ix]
     z_means = means[iz]
-    a = means[iy]
     k = len(xs) + 1
-    coef = np.concatenate([[a - x_means @ b], b])
-    pred = F.lit(float(a))
-    for x, m, bj in zip(xs, x_means, b):
-        pred = pred + F.lit(float(bj)) * (F.col(x) - F.lit(float(m)))
-    resid = F.col(y) - pred
+    bread = np.zeros((k, k))
+    bread[0, 0] = 1.0 / n
+    bread[1:, 1:] = _inv(a_mat)
+    t = _to_beta(x_means)
+    coefs: dict[str, np.ndarray] = {}
+    resid: dict[str, Column] = {}
+    for out in ys:
+        iy = cols.index(out)
+        b = _solve(a_mat, szx.T @ _solve(szz, cross[iz, iy]))
+        a = means[iy]
+        coefs[out] = np.concatenate([[a - x_means @ b], b])
+        pred = F.lit(float(a))
+        for x, m, bj in zip(xs, x_means, b):
+            pred = pred + F.lit(float(bj)) * (F.col(x) - F.lit(float(m)))
+        resid[out] = F.col(out) - pred
     # projected, centred regressors: xhat_j = sum_l (z_l - zbar_l) pi[l, j]
     proj_names = []
     proj_cols = []
-    for j, x in enumerate(xs):
+    for j, _ in enumerate(xs):
         e = F.lit(0.0)
         for l_, zc in enumerate(zs):
             e = e + F.lit(float(pi[l_, j])) * (F.col(zc) - F.lit(float(z_means[l_])))
         proj_names.append(f"_xhat{j}")
         proj_cols.append(e.alias(f"_xhat{j}"))
-    scored = data.select("*", *proj_cols, resid.alias("_u"))
-    bread = np.zeros((k, k))
-    bread[0, 0] = 1.0 / n
-    bread[1:, 1:] = _inv(a_mat)
-    t = _to_beta(x_means)
-    sse_row = scored.agg(F.sum(F.col("_u") * F.col("_u")).alias("sse")).first()
-    sse = float(sse_row["sse"] or 0.0)
-    fit = Fit(
-        outcome=y,
-        terms=[intercept_name, *xs],
-        coef=coef,
-        cov=np.zeros((k, k)),
-        n=n,
-        k=k,
-        sse=sse,
-        sst=float(cross[iy, iy]),
-        errors="cluster" if cluster else "classical",
-    )
+    u_names = {out: f"_u{i}" for i, out in enumerate(ys)}
+    scored = data.select("*", *proj_cols, *[resid[out].alias(u_names[out]) for out in ys])
+    sse_row = scored.agg(*[F.sum(F.col(u) * F.col(u)).alias(u) for u in u_names.values()]).first()
+    fits: dict[str, Fit] = {}
+    for out in ys:
+        fits[out] = Fit(
+            outcome=out,
+            terms=[intercept_name, *xs],
+            coef=coefs[out],
+            cov=np.zeros((k, k)),
+            n=n,
+            k=k,
+            sse=float(sse_row[u_names[out]] or 0.0),
+            sst=float(cross[cols.index(out), cols.index(out)]),
+            errors="cluster" if cluster else "classical",
+        )
     if cluster:
         meats, g = _score_meat(
-            scored, proj_names, np.zeros(len(proj_names)), {"u": F.col("_u")}, cluster, None
+            scored, proj_names, np.zeros(len(proj_names)), {out: F.col(u_names[out]) for out in ys}, cluster, None
         )
         c = (g / (g - 1)) * ((n - 1) / (n - k)) if g > 1 else float("nan")
-        fit.cov = t @ (c * bread @ meats["u"] @ bread) @ t.T
-        fit.n_clusters = g
+        for out in ys:
+            fits[out].cov = t @ (c * bread @ meats[out] @ bread) @ t.T
+            fits[out].n_clusters = g
     else:
-        s2 = sse / (n - k)
-        fit.cov = t @ (s2 * bread) @ t.T
-    return fit
+        for out in ys:
+            s2 = fits[out].sse / (n - k)
+            fits[out].cov = t @ (s2 * bread) @ t.T
+    return fits[ys[0]] if single else fits
 
 
 def indicator_columns(df: DataFrame, col: str, prefix: str | None = None, drop_first: bool = True):

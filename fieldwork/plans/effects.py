@@ -417,11 +417,11 @@ def noncompliance_report(spark: SparkSession, table: DataFrame, outcomes=("conve
     design, dummies, _ = block_design(data)
     itt = ols(design, [*outcomes, "received"], ["treat", *dummies], errors="cluster", cluster="cluster_id")
     fs = itt["received"].term("treat")[0]
+    ivs = tsls(design, list(outcomes), endog=["received"], instruments=["treat"], exog=dummies, cluster="cluster_id")
     rows = []
     for y in outcomes:
         b_itt, se_itt = itt[y].term("treat")
-        iv = tsls(design, y, endog=["received"], instruments=["treat"], exog=dummies, cluster="cluster_id")
-        b_tot, se_tot = iv.term("received")
+        b_tot, se_tot = ivs[y].term("received")
         rows.append((y, b_itt, se_itt, fs, b_tot, se_tot, normal_sf_two_sided(b_tot / se_tot) if se_tot > 0 else float("nan")))
     return _rows_df(
         spark,
@@ -461,9 +461,10 @@ def tot_2sls_table(spark: SparkSession, table: DataFrame, outcomes=("converted",
     )
     design, dummies, _ = block_design(data)
     first = ols(design, "_d", ["_z", *dummies])
+    ivs = tsls(design, list(outcomes), endog=["_d"], instruments=["_z"], exog=dummies, cluster="cluster_id")
     rows = []
     for y in outcomes:
-        iv = tsls(design, y, endog=["_d"], instruments=["_z"], exog=dummies, cluster="cluster_id")
+        iv = ivs[y]
         b, se = iv.term("_d")
         z = b / se if se > 0 else float("nan")
         rows.append((y, b, se, z, normal_sf_two_sided(z), first.term("_z")[0], iv.n))
