@@ -61,3 +61,11 @@ def test_randomization_inference_p_value_near_monte_carlo(spark, analysis):
             tp[idx] = rng.permutation(t[idx])
         hits += abs(y[tp == 1].mean() - y[tp == 0].mean()) >= abs(observed) - 1e-12
     assert abs(row["p_value"] - hits / perms) <= 0.03
+
+
+def test_replicate_jobs_rerun_identically(spark, analysis):
+    first = sorted(tuple(r) for r in eff.aa_test(analysis, iters=40).collect())
+    again = sorted(tuple(r) for r in eff.aa_test(analysis.repartition(3), iters=40).collect())
+    assert first == again
+    ri = tuple(eff.randomization_inference(spark, analysis).first())
+    assert ri == tuple(eff.randomization_inference(spark, analysis.repartition(5)).first())
