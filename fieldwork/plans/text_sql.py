@@ -183,3 +183,37 @@ h AS (
 )
 SELECT wikipedia_movie_id, plot_text FROM h ORDER BY digest LIMIT 800
 """
+
+# distinct plots + metadata, at least 200 characters, labelled, the 800 smallest digests
+# md5('123:' || every column || ':' || copy number), numbered by (wikipedia_movie_id, text)
+CORPUS_BUILD_SQL = f"""
+WITH p AS (SELECT DISTINCT wikipedia_movie_id, plot_text FROM plot_summaries),
+j AS (
+  SELECT p.wikipedia_movie_id, m.movie_name, m.release_date, p.plot_text AS text, m.genres_raw
+  FROM p LEFT JOIN movie_meta m ON m.wikipedia_movie_id = p.wikipedia_movie_id
+  WHERE p.plot_text IS NOT NULL AND length(p.plot_text) >= 200
+),
+labels AS ({TOPIC_LABEL_SQL}),
+l AS (
+  SELECT j.wikipedia_movie_id, j.movie_name, j.release_date, j.text,
+         CASE WHEN j.genres_raw IS NULL THEN 'other' ELSE labels.true_topic END AS true_topic,
+         CASE WHEN j.genres_raw IS NULL THEN 0 ELSE labels.y_outcome END AS y_outcome
+  FROM j LEFT JOIN labels ON labels.wikipedia_movie_id = j.wikipedia_movie_id
+),
+c AS (
+  SELECT wikipedia_movie_id, movie_name, release_date, text, true_topic, y_outcome, count(*) AS m
+  FROM l GROUP BY ALL
+),
+e AS (SELECT * EXCLUDE (m), unnest(range(1, m + 1)) AS k FROM c),
+s AS (
+  SELECT * FROM e
+  ORDER BY md5(concat_ws(':', '123',
+      coalesce(CAST(wikipedia_movie_id AS VARCHAR), chr(0)), coalesce(movie_name, chr(0)),
+      coalesce(release_date, chr(0)), coalesce(text, chr(0)), coalesce(true_topic, chr(0)),
+      coalesce(CAST(y_outcome AS VARCHAR), chr(0)), CAST(k AS VARCHAR)))
+  LIMIT 800
+)
+SELECT row_number() OVER (ORDER BY wikipedia_movie_id, text)::INTEGER AS doc_id,
+       wikipedia_movie_id, movie_name, release_date, text, true_topic, y_outcome::INTEGER AS y_outcome
+FROM s
+"""

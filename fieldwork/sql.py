@@ -82,4 +82,5 @@ def oracle_queries() -> dict[str, str]:
         "dominant_topic": T.DOMINANT_TOPIC_SQL,
         "topic_counts": T.TOPIC_COUNTS_SQL,
         "sample_n": T.SAMPLE_N_SQL,
+        "corpus_build": T.CORPUS_BUILD_SQL,
     }
