@@ -217,3 +217,43 @@ SELECT row_number() OVER (ORDER BY wikipedia_movie_id, text)::INTEGER AS doc_id,
        wikipedia_movie_id, movie_name, release_date, text, true_topic, y_outcome::INTEGER AS y_outcome
 FROM s
 """
+
+TOPIC_SIMILARITY_SQL = f"""
+WITH w AS ({CLASS_TFIDF_SQL}),
+t AS (SELECT DISTINCT topic FROM w),
+nrm AS (SELECT topic, sqrt(sum(weight * weight)) AS norm FROM w GROUP BY topic),
+d AS (
+  SELECT a.topic AS topic_a, b.topic AS topic_b, sum(a.weight * b.weight) AS dot
+  FROM w a JOIN w b ON a.term = b.term GROUP BY 1, 2
+)
+SELECT ta.topic AS topic_a, tb.topic AS topic_b,
+       CASE WHEN na.norm > 0 AND nb.norm > 0 THEN coalesce(d.dot, 0) / (na.norm * nb.norm) END AS cosine
+FROM t ta CROSS JOIN t tb
+JOIN nrm na ON na.topic = ta.topic JOIN nrm nb ON nb.topic = tb.topic
+LEFT JOIN d ON d.topic_a = ta.topic AND d.topic_b = tb.topic
+"""
+
+TOPIC_INFO_SQL = f"""
+WITH {_TOPIC_COUNTS},
+tot AS (SELECT topic, sum(count) AS tt FROM tc GROUP BY topic),
+f AS (SELECT term, sum(count) AS ft FROM tc GROUP BY term),
+w AS (
+  SELECT tc.topic, tc.term, tc.count / tot.tt * ln(1 + (SELECT avg(tt) FROM tot) / f.ft) AS weight
+  FROM tc JOIN tot ON tc.topic = tot.topic JOIN f ON tc.term = f.term
+),
+r AS (SELECT topic, term, row_number() OVER (PARTITION BY topic ORDER BY round(weight, 12) DESC, term) AS rk FROM w),
+top_words AS (SELECT topic, list(term ORDER BY rk) AS words FROM r WHERE rk <= 4 GROUP BY topic),
+assigned AS (
+  SELECT coalesce(l.true_topic, 'other') AS topic FROM docs d LEFT JOIN labels l ON l.wikipedia_movie_id = d.wikipedia_movie_id
+),
+sizes AS (SELECT topic, count(*) AS count FROM assigned GROUP BY topic),
+kept AS (
+  SELECT s.topic, s.count, coalesce(tw.words, []::VARCHAR[]) AS words
+  FROM sizes s LEFT JOIN top_words tw ON tw.topic = s.topic WHERE s.topic <> 'other'
+)
+SELECT topic, count, topic || '_' || array_to_string(words, '_') AS name, words,
+       (SELECT count(*) FROM kept)::INTEGER AS n_topics,
+       (SELECT count(*) FILTER (WHERE topic = 'other') FROM assigned)::DOUBLE / (SELECT count(*) FROM assigned)
+         AS outlier_share
+FROM kept
+"""

@@ -83,4 +83,6 @@ def oracle_queries() -> dict[str, str]:
         "topic_counts": T.TOPIC_COUNTS_SQL,
         "sample_n": T.SAMPLE_N_SQL,
         "corpus_build": T.CORPUS_BUILD_SQL,
+        "topic_similarity": T.TOPIC_SIMILARITY_SQL,
+        "topic_info": T.TOPIC_INFO_SQL,
     }
