@@ -12,6 +12,7 @@ from fieldwork.plans import contacts_sql as K
 from fieldwork.plans import experiment_sql as E
 from fieldwork.plans import survey_sql as S
 from fieldwork.plans import text_sql as T
+from fieldwork.streaming import attrition_sql as A
 
 
 def oracle_queries() -> dict[str, str]:
@@ -83,6 +84,7 @@ def oracle_queries() -> dict[str, str]:
         "topic_counts": T.TOPIC_COUNTS_SQL,
         "sample_n": T.SAMPLE_N_SQL,
         "corpus_build": T.CORPUS_BUILD_SQL,
+        "attrition_monitor_stream": A.ATTRITION_MONITOR_SQL,
         "topic_similarity": T.TOPIC_SIMILARITY_SQL,
         "topic_info": T.TOPIC_INFO_SQL,
     }
