@@ -13,6 +13,7 @@ from fieldwork.plans import experiment_sql as E
 from fieldwork.plans import survey_sql as S
 from fieldwork.plans import text_sql as T
 from fieldwork.streaming import attrition_sql as A
+from fieldwork.streaming import upsert_sql as U
 
 
 def oracle_queries() -> dict[str, str]:
@@ -85,6 +86,7 @@ def oracle_queries() -> dict[str, str]:
         "sample_n": T.SAMPLE_N_SQL,
         "corpus_build": T.CORPUS_BUILD_SQL,
         "attrition_monitor_stream": A.ATTRITION_MONITOR_SQL,
+        "user_days_upsert": U.USER_DAYS_UPSERT_SQL,
         "topic_similarity": T.TOPIC_SIMILARITY_SQL,
         "topic_info": T.TOPIC_INFO_SQL,
     }
