@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from fieldwork.functions.random import hash_normal
 from fieldwork.functions.stats import Z_80, Z_975, normal_sf_two_sided, t_ppf, t_sf_two_sided
 from fieldwork.operators.linear import indicator_columns, ols, ols_cr2, tsls
-from fieldwork.plans.experiment import OUTCOMES, clean_platform
+from fieldwork.plans.experiment import OUTCOMES
 
 
 def _rows_df(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
