@@ -26,7 +26,7 @@ PHONE_FORMS = (
 )
 PHONE_TEMPLATE = "($1$4$7) $2$5$8-$3$6$9"
 # a paired element <t>...</t> with the shortest inner text
-PAIRED_TAG = r"<(\w+)>(.*?)</\1>"
+PAIRED_TAG = r"(?s)<(\w+)>(.*?)</\1>"
 # an opening or closing tag made of ASCII letters
 SIMPLE_TAG = r"</?[A-Za-z]+>"
 # special characters of the password rule
@@ -38,7 +38,14 @@ def _c(col: Column | str) -> Column:
 
 
 def detect(text: Column | str, pattern: str) -> Column:
-    """True when the text contains a match; null text gives null."""
+    """True when the text contains a match; null text gives null.
+
+    A ``$`` at the end of the pattern matches at the end of the text only, not
+    before a last line break.
+    """
+    escaped = len(pattern) - len(pattern.rstrip("$").rstrip("\\")) - 1
+    if pattern.endswith("$") and escaped % 2 == 0:
+        pattern = pattern[:-1] + r"\z"
     return _c(text).rlike(pattern)
 
 

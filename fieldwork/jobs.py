@@ -9,6 +9,8 @@ fresh run folder and return the table read back from there.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ from fieldwork.plans import topics as top
 from fieldwork.plans import web
 from fieldwork.session import output_dir
 from fieldwork.sources import read_table
+from fieldwork.sources.files import read_csv, read_json_arrays, read_tab_lines, write_csv, write_json_arrays
+
+
+#: Fields of a film metadata file, in order.
+FILM_FIELDS = (
+    "wikipedia_movie_id bigint, freebase_movie_id string, movie_name string, release_date string,"
+    " box_office_revenue double, runtime_minutes double, languages_raw string, countries_raw string, genres_raw string"
+)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -519,7 +529,7 @@ def profile_scrape(spark, root):
     out = output_dir(spark, "profile_scrape")
     web.profile_rows(pages).write.parquet(f"{out}/profiles")
     stored = spark.read.parquet(f"{out}/profiles")
-    stored.coalesce(1).write.json(f"{out}/profiles_json")
+    write_json_arrays(stored, f"{out}/profiles_json")
     pages.where(~((F.col("http_status") == 200) & F.col("html").isNotNull())).groupBy("http_status").agg(
         F.count(F.lit(1)).alias("pages_skipped")
     ).write.parquet(f"{out}/skipped_by_status")
@@ -760,13 +770,42 @@ def embedding_topics(spark, root):
     return pred.embedding_topics(_t(spark, root, "embeddings"))
 
 
+# --- files in other formats -------------------------------------------------------------
+
+
+def survey_csv_exchange(spark, root):
+    """The survey written as CSV and read back under its declared types."""
+    survey, path = _t(spark, root, "survey_income"), f"{output_dir(spark, 'survey_csv_exchange')}/survey"
+    write_csv(survey, path)
+    return read_csv(spark, path, survey.schema)
+
+
+def citation_json_exchange(spark, root):
+    """Yearly citations written as JSON arrays of records and read back."""
+    path = f"{output_dir(spark, 'citation_json_exchange')}/citations"
+    entries = _t(spark, root, "scholar_records").select("name", F.explode("cites_per_year").alias("entry"))
+    write_json_arrays(entries.where("entry is not null").select("entry.year", "entry.cites", "name"), path)
+    return read_json_arrays(spark, path, "year int, cites bigint, name string")
+
+
+def import_film_file(spark, path):
+    """Film metadata from a tab-separated file; the lines set aside are stored with their number."""
+    films, skipped = read_tab_lines(spark, path, FILM_FIELDS)
+    out = output_dir(spark, "film_files_import")
+    films.select("wikipedia_movie_id", "movie_name", "release_date", "genres_raw").write.parquet(f"{out}/films")
+    skipped.write.parquet(f"{out}/skipped_lines")
+    spark.read.parquet(f"{out}/skipped_lines").agg(F.count(F.lit(1)).alias("skipped")).write.json(f"{out}/skipped_count")
+    return spark.read.parquet(f"{out}/films")
+
+
 # --- streams and incremental merges ---------------------------------------------------
 
 
 def user_days_upsert(spark, root):
     from fieldwork.streaming import upsert
 
-    target = output_dir(spark, "user_days_upsert")
+    # one target per input folder, so that a restart finds what is committed
+    target = output_dir(spark, "user_days_upsert", hashlib.md5(root.encode()).hexdigest()[:12])
     batches = upsert.arrival_batches(_t(spark, root, "user_days"))
     return upsert.upsert(spark, batches, f"{target}/target")
 

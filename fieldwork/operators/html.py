@@ -52,7 +52,8 @@ NODE_SCHEMA = T.StructType(
         T.StructField("last_no", T.IntegerType()),
         T.StructField("tag", T.StringType()),
         T.StructField("own_text", T.StringType()),
-        T.StructField("text", T.StringType()),
+        T.StructField("text", T.StringType()),  # text content as it stands
+        T.StructField("spaced_text", T.StringType()),  # its text nodes joined by spaces
         T.StructField("attrs", T.ArrayType(T.StringType())),
         T.StructField("class_list", T.ArrayType(T.StringType())),
         T.StructField("href", T.StringType()),
@@ -287,6 +288,7 @@ def _rows(page_id: int, url: str | None, tree: _Tree) -> list[tuple]:
                 last[i],
                 tree.tags[i],
                 _collapse("".join(tree.own[i])),
+                _collapse("".join(parts[i])),
                 _collapse(" ".join(parts[i])),
                 [f"{k}={v}" for k, v in attrs],
                 classes,
@@ -306,12 +308,9 @@ def _node_batches(batches):
         rows: list[tuple] = []
         urls = pdf["url"] if "url" in pdf else [None] * len(pdf)
         for i, (page_id, url, html) in enumerate(zip(pdf["page_id"], urls, pdf["html"]), start=1):
-            try:
-                tree = parse(html)
-                if tree is not None:
-                    rows.extend(_rows(int(page_id), url, tree))
-            except Exception:
-                pass
+            tree = parse(html)
+            if tree is not None:
+                rows.extend(_rows(int(page_id), url, tree))
             if i % _PAGES_PER_OUTPUT == 0 and rows:
                 yield pd.DataFrame(rows, columns=cols)
                 rows = []
@@ -324,23 +323,20 @@ def _text_batches(batches):
         ids, texts, lines = [], [], []
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             body_text, body_lines = "", None
-            try:
-                tree = parse(html)
-                if tree is not None and tree.body >= 0:
-                    inside = []
-                    lo, hi = tree.body, tree.body
-                    # descendants of body are the elements created after it
-                    # whose ancestor chain reaches body
-                    for el, text in tree.texts:
-                        j = el
-                        while j > hi and tree.parent[j] >= 0:
-                            j = tree.parent[j]
-                        if j == lo:
-                            inside.append(text)
-                    body_text = _collapse(" ".join(inside))
-                    body_lines = "\n".join(inside)
-            except Exception:
-                pass
+            tree = parse(html)
+            if tree is not None and tree.body >= 0:
+                inside = []
+                lo, hi = tree.body, tree.body
+                # descendants of body are the elements created after it
+                # whose ancestor chain reaches body
+                for el, text in tree.texts:
+                    j = el
+                    while j > hi and tree.parent[j] >= 0:
+                        j = tree.parent[j]
+                    if j == lo:
+                        inside.append(text)
+                body_text = _collapse(" ".join(inside))
+                body_lines = "\n".join(inside)
             ids.append(int(page_id))
             texts.append(body_text)
             lines.append(body_lines)

@@ -1,8 +1,8 @@
 """Film corpus: plots joined to metadata, genre labels, samples and splits.
 
 Genre mappings arrive as text literals of code-to-name pairs; they are read
-with a full-literal pattern check plus ``regexp_extract_all`` (malformed or
-cut-off text gives null, never an error). Samples and splits rank rows by an
+with a full-literal pattern check, and their values as JSON strings (malformed
+or cut-off text gives null, never an error). Samples and splits rank rows by an
 md5 digest of (seed, key), so they are uniform, exact in size and identical
 on rerun whatever the partitioning; exact-size selection is a distributed
 top-n or a distributed global rank, never a collect.
@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.operators.ordering import with_row_number
 
-# a complete mapping literal {"code": "name", ...} (possibly empty)
-_PAIR = r'"[^"\\]*"\s*:\s*"[^"\\]*"'
-MAP_LITERAL = r"^\s*\{\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*)?\s*\}\s*$"
-MAP_VALUE = r'"[^"\\]*"\s*:\s*"([^"\\]*)"'
+# A complete mapping literal {"code": "name", ...}, possibly empty, in double or single quotes.
+# Possessive repeats keep the match from nesting once per pair, so long mappings are safe.
+_STRING = r"""(?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')"""
+_PAIR = rf"{_STRING}\s*:\s*{_STRING}"
+MAP_LITERAL = rf"^\s*\{{\s*(?:{_PAIR}(?:\s*,\s*{_PAIR})*+)?\s*\}}\s*$"
+MAP_VALUE = rf"{_STRING}\s*:\s*({_STRING})"
 LABEL_ORDER = ["action", "comedy", "drama", "horror"]
 MIN_CHARS = 200
 
@@ -28,7 +30,17 @@ MIN_CHARS = 200
 def map_values(text_col: str = "genres_raw"):
     """Values of a mapping literal in literal order; [] for '{}'; null if malformed."""
     t = F.col(text_col)
-    return F.when(t.rlike(MAP_LITERAL), F.regexp_extract_all(t, F.lit(MAP_VALUE), 1))
+
+    def in_double_quotes(value: Column) -> Column:
+        inner = F.replace(F.substring(value, F.lit(2), F.length(value) - 2), F.lit("\\'"), F.lit("'"))
+        return F.when(
+            value.startswith("'"), F.concat(F.lit('"'), F.replace(inner, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        ).otherwise(value)
+
+    values = F.transform(F.regexp_extract_all(t, F.lit(MAP_VALUE), 1), in_double_quotes)
+    listed = F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
+    lenient = {"allowUnquotedControlChars": "true", "allowBackslashEscapingAnyCharacter": "true"}
+    return F.when(t.rlike(MAP_LITERAL), F.from_json(listed, "array<string>", lenient))
 
 
 def parse_map_values(meta: DataFrame) -> DataFrame:

@@ -359,7 +359,8 @@ def histogram_bins(table: DataFrame, value: str = "post_clicks", bins: int = 60)
     hi = lo if hi is None else hi
     w = (hi - lo) / bins if hi > lo else 1.0
     binned = table.select("treat", F.col(value).cast("double").alias("_x"))
-    raw_bin = F.floor((F.col("_x") - F.lit(lo)) / F.lit(w)).cast("int") + 1
+    span = F.lit(hi - lo if hi > lo else float(bins))
+    raw_bin = F.floor((F.col("_x") - F.lit(lo)) * bins / span).cast("int") + 1
     counts = (
         binned.where(F.col("_x").isNotNull())
         .select("treat", F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).alias("bin"))

@@ -322,13 +322,15 @@ def semi_anti_split(users: DataFrame, user_days: DataFrame) -> DataFrame:
 
 def join_many_to_one(user_days: DataFrame, assignments: DataFrame) -> DataFrame:
     """Left join of the log to assignments; fails if a right key repeats."""
-    right = assignments.select("user_id", "treat", "block").distinct()
+    right = assignments.distinct()
     dup = right.groupBy("user_id").count().where(F.col("count") > 1).limit(5).collect()
     if dup:
         raise ContractViolation(
             "right side of a many-to-one join repeats user_id(s): " + ", ".join(str(r["user_id"]) for r in dup)
         )
-    return user_days.select("user_id", "day", "clicks", "ingested_at").join(right, "user_id", "left")
+    return user_days.select("user_id", "day", "clicks", "ingested_at").join(
+        right.select("user_id", "treat", "block"), "user_id", "left"
+    )
 
 
 def cluster_exposure(assignments: DataFrame, users: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 COERCE_NUMERIC_SQL = f"""
 SELECT id, income,
        CASE WHEN regexp_matches(trim(income), '{_NUMBER}') THEN trim(income)::DOUBLE END AS income_num,
-       CASE WHEN income IS NOT NULL AND trim(income) <> '' AND NOT regexp_matches(trim(income), '{_NUMBER}')
+       CASE WHEN income IS NOT NULL AND NOT regexp_matches(trim(income), '{_NUMBER}')
             THEN 1 ELSE 0 END AS is_bad
 FROM survey_income
 """

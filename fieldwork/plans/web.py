@@ -21,6 +21,7 @@ from fieldwork.operators.ordering import with_row_number
 
 INTEREST_HEADINGS = ["Research Interests", "Areas of Interest"]
 # optional honorific, optional rank word, 'Professor' and the rest of the line
+PROFILE_TITLE = r"(?:Dr\. )?(?:Associate |Assistant )?Professor[^\n\r]{0,120}"
 TITLE_LINE = r"(?:Dr\. |Prof\. )?(?:Associate |Assistant )?Professor[^\n\r]{0,120}"
 # addresses at the university domain
 UNIV_EMAIL = r"[A-Za-z0-9._%+-]+@univ-example\.edu"
@@ -109,7 +110,7 @@ def section_next_block(nodes: DataFrame, heading: str = "Areas of Interest") ->
         "page_id",
         F.col("parent_no").alias("s_parent"),
         F.col("sib_pos").alias("s_pos"),
-        F.col("text").alias("block_text"),
+        F.col("spaced_text").alias("block_text"),
     )
     joined = hs.join(
         sib,
@@ -148,7 +149,7 @@ def html_table(nodes: DataFrame, css_class: str = "infobox") -> DataFrame:
 
 def page_links(nodes: DataFrame) -> DataFrame:
     a = nodes.where((F.col("tag") == "a") & F.col("href").isNotNull())
-    a = a.where(~F.trim("href").startswith("#") & (F.trim("href") != ""))
+    a = a.where(~F.trim("href").startswith("#"))
     scheme = F.lower(F.regexp_extract("link", URL_PARTS, 1))
     kept = a.where(scheme.isin("http", "https")).select("page_id", normalize_url("link").alias("link"))
     return kept.where(F.col("link").isNotNull()).groupBy("page_id", "link").agg(F.count(F.lit(1)).alias("n"))
@@ -195,7 +196,7 @@ def profile_rows(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_interest_items"),
     )
     host = url_host("url")
-    title = F.regexp_extract("body_text", TITLE_LINE, 0)
+    title = F.regexp_extract("body_text", PROFILE_TITLE, 0)
     email = F.regexp_extract("body_text", UNIV_EMAIL, 0)
     base = good.select("page_id", "url").join(texts, "page_id", "left")
     return (

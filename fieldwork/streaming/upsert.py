@@ -4,30 +4,31 @@ The target holds one row per (user_id, day): the delivery with the latest
 ``ingested_at`` and the number of deliveries received. It is stored as
 merge-on-read Parquet under ``target``:
 
-- ``delta/batch_id=N/`` - batch N's own rows, already reduced to one row per
-  key (so a batch costs in proportion to its size, never to the table);
-- ``base/batch_id=N/`` - an optional compacted snapshot of everything up to
-  batch N, written every ``compact_every`` batches to bound read cost;
+- ``delta/`` - each batch's own rows, already reduced to one row per key (so a
+  batch costs in proportion to its size, never to the table);
+- ``base/`` - optional compacted snapshots of everything before them, written
+  every ``compact_every`` batches to bound read cost;
 - ``_progress/`` - one log row per committed batch or snapshot.
 
-A batch is committed only after its delta is written; a replayed batch id
-already in the log is skipped, and a batch interrupted before its log entry
-is simply redone into the same folder (overwrite), so nothing is counted
-twice. Readers see only committed folders. Because "latest row" and "count"
+A batch is committed only after its delta is written. The log holds a digest
+of what each batch contained: a replayed batch is skipped, and one that has
+gained rows since - a late delivery - takes the place of its earlier delta, so
+nothing is lost or counted twice. Readers see only committed folders. Because "latest row" and "count"
 are associative, the current table - the latest snapshot merged with the
 later deltas - equals one pass over all rows, whatever the batch cuts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ["user_id", "day"]
 VALUE_COLUMNS = ["log_date", "cluster_id", "logged_ok", "clicks", "purchase", "active", "source", "ingested_at"]
-_LOG_SCHEMA = "batch_id long, kind string, path string"
+_LOG_SCHEMA = "seq long, batch_id long, kind string, path string, content string"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,12 +36,12 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def committed_batches(spark: SparkSession, target: str) -> list[tuple[int, str, str]]:
-    """The progress log: (batch_id, kind, path) rows, a few per batch."""
+def committed_batches(spark: SparkSession, target: str) -> list[Row]:
+    """The progress log in order: seq, batch_id, kind, path, content; a few rows per batch."""
     log = f"{target}/_progress"
     if not _path_exists(spark, log):
         return []
-    return [(r["batch_id"], r["kind"], r["path"]) for r in spark.read.schema(_LOG_SCHEMA).parquet(log).collect()]
+    return sorted(spark.read.schema(_LOG_SCHEMA).parquet(log).collect())
 
 
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -57,26 +58,44 @@ def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def _log_entry(spark: SparkSession, target: str, batch_id: int, kind: str, path: str) -> None:
-    spark.createDataFrame([(batch_id, kind, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{target}/_progress"
-    )
+def _commit(target: str, log: list[Row], rows: DataFrame, batch_id: int, kind: str, content: str) -> None:
+    """Write the rows to a folder of their own, then their log entry."""
+    spark, seq = rows.sparkSession, len(log) + 1
+    path = f"{target}/{kind}/{seq}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    entry = spark.createDataFrame([(seq, batch_id, kind, path, content)], _LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{target}/_progress")
+    log.append(entry.first())
+
+
+def _latest(log: list[Row]) -> dict[int, Row]:
+    """The delta that counts for each batch."""
+    return {entry.batch_id: entry for entry in log if entry.kind == "delta"}
+
+
+def _merged(spark: SparkSession, log: list[Row]) -> DataFrame:
+    """The latest snapshot that holds no replaced delta, merged with the deltas after it."""
+    deltas = _latest(log)
+    if not deltas:
+        raise FileNotFoundError("no committed batch")
+    bases = [e for e in log if e.kind == "base" and not _outdated(log, e)]
+    base = bases[-1] if bases else None
+    paths = [e.path for e in deltas.values() if base is None or e.seq > base.seq]
+    if base is not None:
+        paths.append(base.path)
+    return merge_batch(None, spark.read.parquet(*paths))
 
 
-def _merged(spark: SparkSession, target: str, log: list[tuple[int, str, str]]) -> DataFrame:
-    """Latest committed snapshot merged with the committed deltas after it."""
-    bases = [b for b, kind, _ in log if kind == "base"]
-    last_base = max(bases) if bases else 0
-    deltas = sorted(b for b, kind, _ in log if kind == "delta" and b > last_base)
-    parts = []
-    if last_base:
-        parts.append(spark.read.parquet(f"{target}/base").where(F.col("batch_id") == last_base).drop("batch_id"))
-    if deltas:
-        parts.append(spark.read.parquet(f"{target}/delta").where(F.col("batch_id").isin(deltas)).drop("batch_id"))
-    if not parts:
-        raise FileNotFoundError(f"no committed batch under {target}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows if not deltas else merge_batch(None, rows)
+def _outdated(log: list[Row], base: Row) -> bool:
+    """Whether a delta that the snapshot holds has been replaced since."""
+    held = {e.batch_id for e in log if e.kind == "delta" and e.seq < base.seq}
+    return any(e.kind == "delta" and e.seq > base.seq and e.batch_id in held for e in log)
+
+
+def _content(batch: DataFrame) -> str:
+    """Number and summed hashes of the rows, whatever their order."""
+    row = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def upsert(
@@ -90,29 +109,27 @@ def upsert(
     ``compact_every`` > 0 writes a snapshot after every that many batches.
     """
     log = committed_batches(spark, target)
-    done = {b for b, kind, _ in log if kind == "delta"}
     for batch_id, batch in batches:
-        if batch_id in done:
+        before, content = _latest(log).get(batch_id), _content(batch)
+        if before is not None and before.content == content:
             continue
-        path = f"{target}/delta/batch_id={batch_id}"
-        merge_batch(None, batch).write.mode("overwrite").parquet(path)
-        _log_entry(spark, target, batch_id, "delta", path)
-        log.append((batch_id, "delta", path))
-        done.add(batch_id)
-        if compact_every and batch_id % compact_every == 0:
-            snap = f"{target}/base/batch_id={batch_id}"
-            _merged(spark, target, log).write.mode("overwrite").parquet(snap)
-            _log_entry(spark, target, batch_id, "base", snap)
-            log.append((batch_id, "base", snap))
-    return _merged(spark, target, log)
+        _commit(target, log, merge_batch(None, batch), batch_id, "delta", content)
+        if compact_every and sum(e.kind == "delta" for e in log) % compact_every == 0:
+            _commit(target, log, _merged(spark, log), batch_id, "base", "")
+    return _merged(spark, log)
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    return _merged(spark, target, committed_batches(spark, target))
+    return _merged(spark, committed_batches(spark, target))
+
+
+def arrival_batches(user_days: DataFrame) -> list[tuple[int, DataFrame]]:
+    """Cut the log into one batch per arrival day, numbered by the day itself (days since 1970)."""
+    day = F.unix_date(F.to_date("ingested_at"))
+    days = sorted(row[0] for row in user_days.select(day).distinct().collect())
 
+    def start(number: int) -> Column:
+        return F.date_from_unix_date(F.lit(number)).cast("timestamp")
 
-def arrival_batches(user_days: DataFrame, unit: str = "day") -> list[tuple[int, DataFrame]]:
-    """Cut the log into batches by arrival time (one per ingestion day)."""
-    cut = F.date_trunc(unit, "ingested_at")
-    stamps = sorted(r[0] for r in user_days.select(cut.alias("c")).distinct().collect())
-    return [(i + 1, user_days.where(cut == F.lit(s))) for i, s in enumerate(stamps)]
+    arrived = F.col("ingested_at")
+    return [(d, user_days.where((arrived >= start(d)) & (arrived < start(d + 1)))) for d in days]

@@ -62,3 +62,14 @@ def test_compaction_gives_the_same_table(spark, tmp_path):
     assert _sorted(got) == want
     one_by_one = up.arrival_batches(data.where(F.col("user_id") > 0))
     assert _sorted(up.upsert(spark, one_by_one, str(tmp_path / "u"), compact_every=1)) == want
+
+
+def test_rows_that_arrive_for_a_committed_day_are_merged(spark, tmp_path):
+    data = _frame(spark)
+    want = _sorted(up.merge_batch(None, data))
+    early = data.where(~((F.col("user_id") == 3) & (F.col("day") == 1)))
+    for every in (0, 1, 2):
+        target = str(tmp_path / f"late{every}")
+        up.upsert(spark, up.arrival_batches(early), target, compact_every=every)
+        assert _sorted(up.upsert(spark, up.arrival_batches(data), target, compact_every=every)) == want
+        assert _sorted(up.current_table(spark, target)) == want
