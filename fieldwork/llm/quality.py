@@ -167,7 +167,8 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, allowance:
     empty texts have no perplexity and are not kept.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    model = train(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi"))
+    # the labels grow with the corpus: their ids are shuffled, not sent to every task
+    model = train(docs.select("doc_id", "text").join(trusted.hint("shuffle_hash"), "doc_id", "left_semi"))
     scored = stored(surprise(docs.select("doc_id", "lang", "text"), model).drop("text"), "perplexities")
     limits = stored(language_limits(scored.join(trusted, "doc_id", "left_semi"), quantile), "perplexity_limits")
     common = limits.where("lang is null").first()
