@@ -28,7 +28,7 @@ SPACE = "▁"
 #: Base of the polynomial hash of code points, modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15 | 1
 #: Characters taken at a time when a batch is cut into words, which bounds memory.
-SLICE = 1 << 21
+SLICE = 1 << 19
 
 
 @dataclass
@@ -212,7 +212,7 @@ def _slices(segments: Iterator[tuple[int, str]]) -> Iterator[tuple[list[int], li
 
 def encode_texts(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and the offsets at which each text begins and the last one ends."""
-    word_keys, word_rows = [], []
+    slices = []
     fresh: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for rows, parts in _slices(_segments(pieces, texts)):
         sizes = np.array([len(x) for x in parts])
@@ -231,14 +231,13 @@ def encode_texts(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, n
         powers = pieces.powers if offset.max() < len(pieces.powers) else _powers(int(offset.max()) + 1)
         keys = np.add.reduceat((codes.astype(np.uint64) + np.uint64(1)) * powers[offset], starts)
         keys ^= lengths.astype(np.uint64) << np.uint64(48)
-        word_rows.append(np.repeat(rows, _words(first, heads, sizes)))
         distinct, at, places = np.unique(keys, return_index=True, return_inverse=True)
-        word_keys.append((distinct, places))
+        slices.append((distinct, places.astype(np.int32), rows, _words(first, heads, sizes)))
         for length in np.unique(lengths[at]):
             own = lengths[at] == length
             words = codes[starts[at[own]][:, None] + np.arange(length)]
             fresh.setdefault(int(length), []).append((distinct[own], words))
-    if not word_keys:
+    if not slices:
         return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
     keys, ids, counts = [], [], []
     for length, found in fresh.items():
@@ -254,7 +253,7 @@ def encode_texts(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, n
             ids.append(np.array([i for x in spelled for i in x], np.int32))
             counts.append(np.array([len(x) for x in spelled]))
             continue
-        step = max(1, (1 << 22) // length)
+        step = max(1, (1 << 20) // length)
         for at in range(0, len(own), step):
             part, sizes = _viterbi(pieces, words[at : at + step])
             keys.append(own[at : at + step])
@@ -262,12 +261,15 @@ def encode_texts(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, n
             counts.append(sizes)
     keys, ids, counts = np.concatenate(keys), np.concatenate(ids), np.concatenate(counts)
     begins, order = np.cumsum(counts) - counts, np.argsort(keys)
-    which = np.concatenate([order[np.searchsorted(keys[order], x)][places] for x, places in word_keys])
-    many = counts[which]
-    ends = np.cumsum(many)
-    gather = np.repeat(begins[which] - ends + many, many) + np.arange(ends[-1])
-    per_text = np.bincount(np.concatenate(word_rows), weights=many, minlength=len(texts)).astype(np.int64)
-    return ids[gather], np.concatenate(([0], np.cumsum(per_text)))
+    sorted_keys, found, per_text = keys[order], [], np.zeros(len(texts), np.int64)
+    for distinct, places, rows, words in slices:
+        which = order[np.searchsorted(sorted_keys, distinct)][places]
+        many = counts[which]
+        ends = np.cumsum(many)
+        found.append(ids[np.repeat(begins[which] - ends + many, many) + np.arange(ends[-1])])
+        upto = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(words)))]
+        np.add.at(per_text, rows, np.diff(upto))
+    return np.concatenate(found), np.concatenate(([0], np.cumsum(per_text)))
 
 
 def _powers(count: int) -> np.ndarray:
