@@ -65,13 +65,18 @@ def first_match(text: Column | str, pattern: str, on_miss: str = "empty") -> Col
 def match_groups(text: Column | str, pattern: str) -> Column:
     """[whole match, group 1, ...] of the first match, null when none.
 
-    A capture group that matched nothing comes back as null.
+    A capture group that took no part in the match comes back as null, one that
+    matched empty text as ''.
     """
-    n_groups = re.compile(pattern).groups
-    parts = [F.regexp_extract(_c(text), pattern, 0)] + [
-        F.nullif(F.regexp_extract(_c(text), pattern, i), F.lit("")) for i in range(1, n_groups + 1)
-    ]
-    return F.when(_c(text).rlike(pattern), F.array(*parts))
+
+    def group(i: int) -> Column:
+        # a back-reference fails after a group that took no part, and matches after an empty one
+        took_part = F.regexp_instr(_c(text), F.lit(f"(?:{pattern})\\{i}")) == F.regexp_instr(_c(text), F.lit(pattern))
+        found = F.regexp_extract(_c(text), pattern, i)
+        return F.when((found != "") | took_part, found)
+
+    groups = [group(i) for i in range(1, re.compile(pattern).groups + 1)]
+    return F.when(_c(text).rlike(pattern), F.array(F.regexp_extract(_c(text), pattern, 0), *groups))
 
 
 def replace_paired_tags(text: Column | str) -> Column:

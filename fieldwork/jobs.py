@@ -549,7 +549,7 @@ def interest_counts(spark, root):
 
 
 def overlap_matrix(spark, root, dense: bool = False):
-    people = web.person_items(_profiles(spark, root))
+    people = web.person_items(_profiles(spark, root), everyone=dense)
     return shared_item_counts(people, "person", "item", dense=dense)
 
 
@@ -801,11 +801,15 @@ def import_film_file(spark, path):
 # --- streams and incremental merges ---------------------------------------------------
 
 
+def input_run(root: str) -> str:
+    """Name of the one lasting run per input folder, so that a restart finds what is committed."""
+    return hashlib.md5(root.encode()).hexdigest()[:12]
+
+
 def user_days_upsert(spark, root):
     from fieldwork.streaming import upsert
 
-    # one target per input folder, so that a restart finds what is committed
-    target = output_dir(spark, "user_days_upsert", hashlib.md5(root.encode()).hexdigest()[:12])
+    target = output_dir(spark, "user_days_upsert", input_run(root))
     batches = upsert.arrival_batches(_t(spark, root, "user_days"))
     return upsert.upsert(spark, batches, f"{target}/target")
 
@@ -814,7 +818,7 @@ def attrition_monitor_stream(spark, root):
     from fieldwork.sources.tables import table_path
     from fieldwork.streaming.attrition import start_attrition_monitor
 
-    out = output_dir(spark, "attrition_monitor_stream")
+    out = output_dir(spark, "attrition_monitor_stream", input_run(root))
     # a glob keeps the source valid whether the table is one file or a folder
     q = start_attrition_monitor(
         spark, table_path(root, "user_days") + "*", _t(spark, root, "assignments"), f"{out}/monitor", f"{out}/checkpoint"

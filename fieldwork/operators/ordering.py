@@ -8,9 +8,8 @@ third of all rows. Here instead:
 * rows are range-partitioned on the ordering keys (so one hot group spans
   several partitions), numbered inside each partition, and shifted by the
   sizes of the preceding partitions - a tiny table with one row per partition;
-* exact quantiles are read off these positions: for probability q over a
-  group of n values the interpolation points are order statistics
-  floor((n-1)q)+1 and the next one, fetched with an equi-join.
+* exact quantiles rank only the few values that a sketch can't rule out, from
+  counts per value, so neither a hot group nor a hot value is gathered.
 
 The range-partitioned frame is checkpointed to the shared folder before it is
 numbered, so partition bounds cannot change between the counting job and the
@@ -27,6 +26,10 @@ from pyspark.sql import functions as F
 from fieldwork.session import ensure_checkpoint_dir
 
 
+#: Rows of a group are told apart by rank to one part in this many before any is sorted.
+SKETCH_ACCURACY = 10_000
+
+
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -68,70 +71,62 @@ def with_row_number(
     )
 
 
-def with_group_row_number(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[Column | str],
-    name: str = "row_no",
-) -> DataFrame:
-    """1-based position of each row inside its group, skew-safe.
-
-    Rows are numbered globally in the order (group, order_by); a group's first
-    global position comes from a partial aggregation, so a hot group is never
-    gathered into one task.
-    """
-    group_cols = list(group_by)
-    numbered = with_row_number(df, [*group_cols, *order_by], "_g")
-    starts = numbered.groupBy(*group_cols).agg(F.min("_g").alias("_g0"))
-    return (
-        numbered.join(starts, group_cols, "inner")
-        .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("long"))
-        .drop("_g", "_g0")
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     group_by: Sequence[str] = (),
-    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Nulls in ``value`` are skipped. Returns one row per (group, prob) with
     columns ``*group_by, prob, quantile`` (same rule as numpy's default and
     the SQL ``quantile_cont``).
+
+    A sketch per group first brackets each order statistic between two values
+    of the table. Only the rows inside the bracket, added up by value, are then
+    ranked, from the number of rows below it.
     """
-    group_cols = list(group_by)
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).alias("_v"), *tie_break)
-    order = ["_v", *tie_break] if tie_break else ["_v"]
-    if group_cols:
-        ranked = with_group_row_number(vals, group_cols, order, "_rk")
-        counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        ranked = with_row_number(vals, order, "_rk")
-        counts = vals.agg(F.count(F.lit(1)).alias("_n"))
-    # h = (n-1) p; interpolate between order statistics lo = floor(h)+1 and lo+1
-    points = (
-        counts.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-        .withColumn("_h", (F.col("_n") - 1) * F.col("prob"))
-        .withColumn("_lo", F.floor("_h").cast("long") + 1)
-        .withColumn("_frac", F.col("_h") - F.floor("_h"))
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
+    groups = list(group_by)
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    # the sketch errs by n / SKETCH_ACCURACY ranks at most; the rest covers rounding and the next value
+    slack = 3.0 / SKETCH_ACCURACY
+    sides = [F.lit(min(1.0, max(0.0, p + side))) for p in probs for side in (-slack, slack)]
+    sketch = vals.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx("_v", F.array(*sides), SKETCH_ACCURACY).alias("_sides"),
     )
-    wanted = points.select(*group_cols, "prob", F.explode(F.array("_lo", "_hi")).alias("_rk")).distinct()
-    picked = ranked.select(*group_cols, "_rk", "_v").join(wanted, [*group_cols, "_rk"])
-    lo_v = picked.select(*group_cols, "prob", F.col("_rk").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi_v = picked.select(*group_cols, "prob", F.col("_rk").alias("_hi"), F.col("_v").alias("_vhi"))
-    return (
-        points.join(lo_v, [*group_cols, "prob", "_lo"])
-        .join(hi_v, [*group_cols, "prob", "_hi"])
-        .select(
-            *group_cols,
-            "prob",
-            (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"),
+    wide = F.col("_n") <= SKETCH_ACCURACY  # here the slack is less than a few rows: rank the whole group
+    brackets = [
+        F.struct(
+            F.lit(float(p)).alias("prob"),
+            F.when(wide, F.col("_min")).otherwise(F.col("_sides")[2 * i]).alias("_from"),
+            F.when(wide, F.col("_max")).otherwise(F.col("_sides")[2 * i + 1]).alias("_to"),
         )
+        for i, p in enumerate(probs)
+    ]
+    points = sketch.select(*groups, "_n", F.inline(F.array(*brackets)))
+    if groups:
+        joined = vals.join(points, groups)
+    else:  # one row per probability
+        rows = [F.struct(*[F.lit(row[c]).alias(c) for c in points.columns]) for row in points.collect()]
+        joined = vals.select("_v", F.inline(F.array(*rows)))
+    # one row stands for all rows below the bracket, one for each value inside it
+    inside = F.when(F.col("_v") >= F.col("_from"), F.col("_v"))
+    counts = joined.where(F.col("_v") <= F.col("_to")).groupBy(*groups, "prob", "_n", inside.alias("_v")).count()
+    upto = F.sum("count").over(Window.partitionBy(*groups, "prob").orderBy(F.asc_nulls_first("_v")))
+    h = (F.col("_n") - 1) * F.col("prob")
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+
+    return (
+        counts.withColumn("_upto", upto)
+        .groupBy(*groups, "prob", "_n")
+        .agg(at(F.floor(h)).alias("_lo"), at(F.ceil(h)).alias("_hi"))
+        .select(*groups, "prob", (F.col("_lo") + (h - F.floor(h)) * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
     )
 
 

@@ -223,37 +223,23 @@ def word_vectors(
     dim: int = 100,
     window: int = 5,
     min_count: int = 2,
-    partitions: int | None = None,
+    partitions: int = 8,
+    epochs: int = 5,
     id_col: str = "wikipedia_movie_id",
     text_col: str = "plot_text",
-    docs_per_partition: int = 500,
-    epochs: int = 1,
-    max_partitions: int = 64,
 ) -> DataFrame:
     """Skip-gram vectors (Spark ML Word2Vec).
 
-    ``partitions`` = number of parallel training partitions; by default one
-    per ``docs_per_partition`` documents, at most ``max_partitions`` (shard
-    models are averaged after every pass, so very many small shards cost
-    accuracy) and at most the cluster's default parallelism. A small corpus
-    trains on one worker, a large one in parallel. With one partition the sentences are sorted by document id in
-    a single input partition, so a rerun gives the same rows; with several,
-    each partition's shard is a fixed function of the sorted input and its
-    seed is derived from the partition index. ``epochs`` = passes over the
-    corpus; one (Spark's default) already separates co-occurring words from
-    random pairs on a few thousand plots, and each further pass costs a full
-    training round.
+    ``partitions`` shards of the corpus train side by side and are averaged
+    after each of the ``epochs`` passes. More shards suit a larger corpus; the
+    number is never derived from the corpus or the cluster, so the same
+    documents give the same vectors anywhere. Plots are sorted by document id
+    before they are dealt to the shards.
     """
     sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens")).orderBy(id_col)
-    if partitions is None:
-        n_docs = sentences.count()
-        cap = min(max_partitions, docs.sparkSession.sparkContext.defaultParallelism)
-        partitions = max(1, min(cap, n_docs // docs_per_partition))
-    if partitions == 1:
-        sentences = sentences.coalesce(1)
     w2v = Word2Vec(
         vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, numPartitions=partitions, maxIter=epochs,
-        inputCol="tokens", outputCol="_v", maxSentenceLength=1000,
+        stepSize=0.1, inputCol="tokens", outputCol="_v", maxSentenceLength=1_000_000,
     )
     model = w2v.fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))

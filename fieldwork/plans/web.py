@@ -222,13 +222,16 @@ def split_items(profiles: DataFrame) -> DataFrame:
     )
 
 
-def person_items(pages: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-    """Distinct (person, item): person = normalised url, latest fetched ok page."""
+def person_items(pages: DataFrame, profiles: DataFrame | None = None, everyone: bool = False) -> DataFrame:
+    """Distinct (person, item): person = normalised url, latest fetched ok page.
+
+    With ``everyone``, a person without items has one row with a null item.
+    """
     profiles = profiles if profiles is not None else profile_rows(pages)
     good = ok_pages(pages).select("page_id", "fetched_at", normalize_url("url").alias("person"))
     latest = good.groupBy("person").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     items = split_items(profiles).select("page_id", "item")
-    return latest.join(items, "page_id").select("person", "item").distinct()
+    return latest.join(items, "page_id", "left" if everyone else "inner").select("person", "item").distinct()
 
 
 def interest_counts(pages: DataFrame) -> DataFrame:

@@ -57,12 +57,19 @@ def start_daily_rollup(
     allowed_lateness: str = "2 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    closing: str | None = None,
 ) -> StreamingQuery:
-    """Run the rollup from Parquet files under ``source`` into ``output``."""
+    """Run the rollup from Parquet files under ``source`` into ``output``.
+
+    ``closing`` is a second folder of event files. A row far in the future put
+    there after the last real event closes the days still open.
+    """
     reader = spark.readStream.schema(SCHEMAS["events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source)
+    if closing:
+        events = events.unionByName(spark.readStream.schema(SCHEMAS["events"]).parquet(closing))
     writer = (
         daily_rollup(events, allowed_lateness)
         .writeStream.format("parquet")
@@ -74,6 +81,13 @@ def start_daily_rollup(
     return writer.start()
 
 
+def start_untimed(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
+    """Set aside the events without a time, which belong to no day, in ``output``."""
+    untimed = spark.readStream.schema(SCHEMAS["events"]).parquet(source).where("ts is null")
+    writer = untimed.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
+    return writer.trigger(availableNow=True).start()
+
+
 def batch_daily_rollup(events: DataFrame) -> DataFrame:
     """The same rollup over a static table (the answer a finished stream must give)."""
     day = utc_day(utc_instant("ts", events.sparkSession))

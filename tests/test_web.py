@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from fieldwork.operators.html import html_nodes, page_texts
 from fieldwork.operators.similarity import shared_item_counts
 from fieldwork.plans import web
@@ -86,3 +88,42 @@ def test_shared_items_match_brute_force(spark):
             if dense or members[a] & members[b]
         }
         assert got == want
+
+
+def test_people_without_items_are_listed_when_dense(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", None), ("c", None)], "person string, item string")
+    sparse = {tuple(r) for r in shared_item_counts(df, "person", "item").collect()}
+    assert sparse == {("a", "a", 1)}
+    dense = {(r[0], r[1]): r[2] for r in shared_item_counts(df, "person", "item", dense=True, block=1).collect()}
+    assert dense == {(a, b): int(a == b == "a") for a in "abc" for b in "abc"}
+
+
+def test_profiles_and_what_is_read_from_them(spark):
+    # made-up saved pages: two versions of one profile, another person, a page without a profile, a failed fetch
+    page = "<body><h1>{}</h1><p>{}</p><h2>Research Interests</h2><ul>{}</ul></body>"
+    day = [dt.datetime(2024, 5, d) for d in range(1, 6)]
+    rows = [
+        (1, "https://gov.univ.edu/people/ann/", 200, day[0], page.format("Ann Lee", "Professor", "<li>Old topic</li>")),
+        (2, "https://gov.univ.edu/people/ann", 200, day[1], page.format(" Ann  Lee ", "x", "<li> Voting </li><li>H<sub>2</sub>O</li>")),
+        (3, "https://soc.univ.edu/people/bo", 200, day[2], page.format("Bo", "y", "<li>voting</li>")),
+        (4, "https://soc.univ.edu/people/cy", 200, day[3], "<p>nothing here"),
+        (5, "https://soc.univ.edu/people/di", 404, day[4], None),
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, http_status int, fetched_at timestamp, html string")
+    profiles = web.profile_rows(pages)
+    got = {r["page_id"]: (r["name"], r["department"], r["scraped_interests"], r["n_interest_items"]) for r in profiles.collect()}
+    assert got == {
+        1: ("Ann Lee", "gov", "old topic", 1),
+        2: ("Ann Lee", "gov", "voting; h2o", 2),
+        3: ("Bo", "soc", "voting", 1),
+        4: (None, "soc", "", 0),
+    }
+    items = {(r["page_id"], r["position"], r["item"]) for r in web.split_items(profiles).collect()}
+    assert items == {(1, 1, "old topic"), (2, 1, "voting"), (2, 2, "h2o"), (3, 1, "voting")}
+    assert [tuple(r) for r in web.interest_counts(pages).orderBy("rank").collect()] == [("voting", 2, 1), ("h2o", 1, 2)]
+    people = {tuple(r) for r in web.person_items(pages, everyone=True).collect()}
+    assert ("https://soc.univ.edu/people/cy", None) in people and len(people) == 4
+    health = {r["department"]: r for r in web.scrape_health(pages).collect()}
+    assert (health["soc"]["n_pages"], health["soc"]["n_ok"], health["soc"]["n_failed"]) == (3, 2, 1)
+    assert health["soc"]["share_no_interests"] == 0.5 and health["gov"]["share_no_interests"] == 0.0
+    assert health["soc"]["last_fetched_at"] == day[4]
