@@ -2,8 +2,8 @@
 
 These run on the Spark driver on a handful of fitted numbers (one per
 coefficient), never on data rows. The t and F tails use the regularised
-incomplete beta function, evaluated by its continued fraction (modified Lentz
-method), which keeps full relative precision far into the tail.
+incomplete beta function, evaluated by its continued fraction, which keeps full
+relative precision far into the tail.
 """
 
 from __future__ import annotations
@@ -21,30 +21,20 @@ def normal_sf_two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))), the fraction of the incomplete beta function, from the inside out.
+
+    The terms needed grow with the root of the larger parameter.
+    """
+    value = 1.0
+    for term in range(100 + 10 * math.isqrt(int(max(a, b))), 0, -1):
+        m, odd = divmod(term, 2)
+        if odd:
+            d = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            d = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        value = 1.0 + d / value
+    return 1.0 / value
 
 
 def betainc_reg(a: float, b: float, x: float) -> float:
@@ -58,8 +48,8 @@ def betainc_reg(a: float, b: float, x: float) -> float:
         + a * math.log(x) + b * math.log1p(-x)
     )
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _beta_cf(b, a, 1.0 - x) / b
+        return math.exp(ln_front) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(ln_front) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def _betainc_upper(a: float, b: float, x: float) -> float:

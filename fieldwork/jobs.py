@@ -66,14 +66,13 @@ def experiment_analysis_table(spark: SparkSession, root: str) -> DataFrame:
 
 def experiment_effect_report(spark: SparkSession, root: str) -> DataFrame:
     out = output_dir(spark, "experiment_effect_report")
-    stages = []
     table = experiment_analysis_table(spark, root)
-    stages.append(("analysis_table", table.count()))
     eff.balance_means(table).write.parquet(f"{out}/balance_means")
     eff.balance_smd(table).write.parquet(f"{out}/balance_smd")
-    report = eff.effect_report(spark, table)
-    report.write.parquet(f"{out}/effects")
-    stages.append(("effects", 3))
+    eff.effect_report(spark, table).write.parquet(f"{out}/effects")
+    stages = [("analysis_table", table.count())]
+    for stage in ("balance_means", "balance_smd", "effects"):
+        stages.append((stage, spark.read.parquet(f"{out}/{stage}").count()))
     spark.createDataFrame(
         [(i + 1, s, n, out) for i, (s, n) in enumerate(stages)], "stage_no int, stage string, rows bigint, path string"
     ).write.parquet(f"{out}/manifest")
@@ -324,9 +323,9 @@ def events_after_assignment(spark, root, days: int = 14):
     )
     return start.join(agg, "user_id", "left").select(
         "user_id",
-        utc_instant("assigned_at", spark).alias("assigned_at"),
+        utc_instant("assigned_at").alias("assigned_at"),
         F.coalesce("n_events_window", F.lit(0)).cast("long").alias("n_events_window"),
-        utc_instant("first_other_ts", spark).alias("first_other_ts"),
+        utc_instant("first_other_ts").alias("first_other_ts"),
     )
 
 

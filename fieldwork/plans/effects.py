@@ -217,7 +217,7 @@ def placebo_test(spark: SparkSession, table: DataFrame) -> DataFrame:
 
 
 def placebo_outcome_columns(salt: str = "placebo-v1"):
-    """Nine pre-treatment placebo outcomes: covariate combinations plus unit noise."""
+    """Nine pre-treatment placebo outcomes: covariate combinations, one with noise per unit."""
     noise = hash_normal(F.col("user_id"), F.lit(salt))
     b = F.coalesce(F.col("baseline_activity"), F.lit(0.0))
     m = F.coalesce(F.col("pre_metric"), F.lit(0.0))
@@ -231,7 +231,7 @@ def placebo_outcome_columns(salt: str = "placebo-v1"):
         "placebo_product": b * m,
         "placebo_ios": F.coalesce(ios, F.lit(0.0)),
         "placebo_web": F.coalesce(web, F.lit(0.0)),
-        "placebo_noise": noise,
+        "placebo_gap": b - m,
         "placebo_mixed": 0.5 * b - 0.3 * m + noise,
     }
 

@@ -25,7 +25,7 @@ def daily_rollup(events: DataFrame, allowed_lateness: str = "2 days") -> DataFra
     """Per (UTC day, event_type): events, distinct users and value sum."""
     # watermarks need TIMESTAMP; event times are wall-clock UTC
     per_user = (
-        events.withColumn("ts", utc_instant("ts", events.sparkSession))
+        events.withColumn("ts", utc_instant("ts"))
         .withWatermark("ts", allowed_lateness)
         .groupBy(F.window("ts", "1 day").alias("w"), "event_type", "user_id")
         .agg(
@@ -90,7 +90,7 @@ def start_untimed(spark: SparkSession, source: str, output: str, checkpoint: str
 
 def batch_daily_rollup(events: DataFrame) -> DataFrame:
     """The same rollup over a static table (the answer a finished stream must give)."""
-    day = utc_day(utc_instant("ts", events.sparkSession))
+    day = utc_day(utc_instant("ts"))
     return events.groupBy(day.alias("day"), "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("user_id").alias("n_users"),

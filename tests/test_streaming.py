@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fieldwork.functions.time import utc_instant
 from fieldwork.sources import read_table
 from fieldwork.sources.tables import SCHEMAS
 from fieldwork.streaming.attrition import start_attrition_monitor
@@ -57,3 +58,14 @@ def test_daily_rollup_resumes_without_double_counting(spark, tmp_path):
     got = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
     assert got == [(day.date(), "click", 3, 2, 3.0)]
     assert [r["event_id"] for r in spark.read.parquet(f"{tmp_path}/untimed").collect()] == [2]
+
+
+def test_times_that_a_zone_skips_keep_their_hour(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.sql("select timestamp_ntz'2024-03-10 02:30:00.125' as ts union all select timestamp_ntz'1969-12-31 23:59:59'")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = sorted(r[0] for r in df.select(F.unix_micros(utc_instant("ts"))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [-1_000_000, 1_710_037_800_125_000]
