@@ -232,11 +232,12 @@ def word_vectors(
 
     ``partitions`` shards of the corpus train side by side and are averaged
     after each of the ``epochs`` passes. More shards suit a larger corpus; the
-    number is never derived from the corpus or the cluster, so the same
-    documents give the same vectors anywhere. Plots are sorted by document id
-    before they are dealt to the shards.
+    number is never derived from the corpus or the cluster. Documents are dealt
+    by a hash of their id. With one shard a rerun gives the same rows; with
+    several, reruns differ in their numbers.
     """
-    sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens")).orderBy(id_col)
+    sentences = docs.select(id_col, letter_run_tokens(text_col).alias("tokens"))
+    sentences = sentences.repartition(partitions, id_col).sortWithinPartitions(id_col, "tokens")
     w2v = Word2Vec(
         vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, numPartitions=partitions, maxIter=epochs,
         stepSize=0.1, inputCol="tokens", outputCol="_v", maxSentenceLength=1_000_000,
