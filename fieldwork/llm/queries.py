@@ -33,8 +33,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
-    judged = judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
-    return judged.select("doc_id", "lang", "perplexity", "limit", "keep")
+    return judge(_table(spark, root, "documents"), _table(spark, root, "labels"), columns=["doc_id", "lang"])
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
