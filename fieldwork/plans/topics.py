@@ -134,8 +134,11 @@ def topic_relevance(counts: DataFrame, lam: float = 0.6) -> DataFrame:
     )
     # mathematically equal scores can differ in the last bits; rank on a
     # rounded score so such ties fall back to the term order
-    w = Window.partitionBy("topic").orderBy(F.desc(F.round("relevance", 10)), F.asc("term"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    # numbering all rows at once keeps a large vocabulary out of a single task
+    numbered = with_row_number(scored, ["topic", F.desc(F.round("relevance", 10)), "term"], "_row")
+    first = numbered.groupBy("topic").agg(F.min("_row").alias("_first"))
+    rank = (F.col("_row") - F.col("_first") + 1).cast("int")
+    return numbered.join(first, "topic").select(*scored.columns, rank.alias("rank"))
 
 
 def topic_similarity(weights: DataFrame) -> DataFrame:
