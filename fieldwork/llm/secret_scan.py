@@ -45,7 +45,7 @@ FORMS = [
     ("hex", re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}"), 0, 32),
 ]
 KINDS = [kind for kind, *_ in FORMS] + ["random"]
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabet by encoding, in the order in which encodings are tried.
