@@ -33,13 +33,13 @@ def dissimilar_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Pieces of documents in the order in which the mix of sources takes them."""
     return mixed_corpus(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of each document."""
-    return encode(docs, load_pieces())
+    """SentencePiece ids of each piece, with its slot in the mix."""
+    return encode(docs, load_pieces(), keep=["slot", "from_word"])
 
 
 STAGES = [

@@ -30,6 +30,8 @@ RUN = 1 << 16
 CELLS = 4096
 #: Hash buckets of a source's line.
 LINE_BUCKETS = 4096
+#: A word with the white space before it; the last one also has what follows it.
+WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++\z)?"
 
 
 def word_count(text: Column) -> Column:
@@ -203,44 +205,46 @@ def mix_documents(docs: DataFrame, block_words: int = 256, seed: int = 0, **targ
     )
 
 
-def mixed_corpus(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
-    """The rows of ``docs`` as often as the mix begins them, with their own columns.
+def mixed_corpus(docs: DataFrame, block_words: int = 256, seed: int = 0, **targets) -> DataFrame:
+    """The mix itself, sorted by slot: the columns of ``docs``, slot and from_word.
 
-    Whole documents: one that the end of its source's share cuts is kept whole.
-    Documents without words are left out.
+    One row per document piece that ``mix_schedule`` places. Its ``text`` is cut
+    out of the document from word ``from_word`` on, with the white space before
+    each word, so a document's pieces in order give its text again. Documents
+    without words are left out. Of rows that agree in doc_id, source and text,
+    any may lend its further columns to a piece.
     """
-    sizes = _sizes(docs)
+    identity = F.struct("doc_id", "source", F.xxhash64("text").alias("digest"))
+    sizes = _sizes(docs.select(identity.alias("doc_id"), "source", "text"))
     sources = stored(source_targets(sizes, **targets), "mix_sources")
-    lines = shuffled_lines(sizes, sources, seed)
-    length = F.round("target").cast("long")
-    rounds = F.floor(length / F.greatest("source_size", F.lit(1)))
-    place = F.struct("line_bucket", "line_key", "doc_id", "size")
-    last = (
-        lines.where(F.col("size") > 0)
-        .where(F.col("start") < length - rounds * F.col("source_size"))
-        .groupBy("source_no")
-        .agg(F.max(place).alias("_last"))
-    )
-    ends = stored(
-        sources.join(last, "source_no", "left").select(
-            F.col("source").alias("_source"), rounds.cast("int").alias("_rounds"), "_last"
-        ),
-        "mix_ends",
-    )
-    size = word_count(F.col("text"))
-    key = F.xxhash64("doc_id", size, F.lit(seed))
-    own = F.struct(
-        F.pmod(key, F.lit(LINE_BUCKETS)).alias("line_bucket"),
-        key.alias("line_key"),
-        F.col("doc_id"),
-        size.alias("size"),
-    )
-    times = F.col("_rounds") + F.coalesce((own <= F.col("_last")).cast("int"), F.lit(0))
+    pieces = (
+        mix_schedule(shuffled_lines(sizes, sources, seed), sources, block_words)
+        .groupBy(F.col("doc_id").alias("_identity"))
+        .agg(F.collect_list(F.struct("slot", "start", "from_word", "words")).alias("_pieces"))
+    )
+    # Equal rows have a place in the line each: the n-th of them takes the pieces of the n-th place.
+    places = F.array_sort(F.array_distinct(F.col("_pieces.start")))
+    copy = F.row_number().over(Window.partitionBy("_identity").orderBy("_identity"))
+    own = F.filter("_pieces", lambda p: p["start"] == F.get(places, F.col("_copy") - 1))
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+
+    def cut(split: Column) -> Column:
+        def piece(p: Column) -> Column:
+            held = F.slice(split, (p["from_word"] + 1).cast("int"), p["words"].cast("int"))
+            place = [p[name].alias(name) for name in ("slot", "start", "from_word")]
+            return F.struct(*place, F.array_join(held, "").alias("text"))
+
+        return F.transform(own, piece)
+
+    # As the variable of an outer transform the words are split once per document, not once per piece.
+    texts = F.flatten(F.transform(F.array(words), cut))
+    rest = [c for c in docs.columns if c != "text"]
+    columns = [F.col("_piece.text") if c == "text" else F.col(c) for c in docs.columns]
     return (
-        docs.join(ends, F.col("source").eqNullSafe(F.col("_source")))
-        .where(size > 0)
-        .withColumn("_times", times)
-        .where("_times > 0")
-        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*docs.columns)
+        docs.withColumn("_identity", identity)
+        .join(pieces, "_identity")
+        .withColumn("_copy", copy)
+        .select(*rest, F.explode(texts).alias("_piece"))
+        .orderBy("_piece.slot", "_piece.start", "_piece.from_word")
+        .select(*columns, "_piece.slot", "_piece.from_word")
     )

@@ -15,7 +15,7 @@ equal those of the SentencePiece library.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -289,12 +289,12 @@ def decode_ids(pieces: Pieces, ids: list[int]) -> str:
     return text[1:] if text.startswith(" ") else text
 
 
-def encode(docs: DataFrame, pieces: Pieces, verify: bool = False) -> DataFrame:
+def encode(docs: DataFrame, pieces: Pieces, verify: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """doc_id, ids and tokens (their number) of every row; null and empty texts get no ids.
 
     ``verify`` adds ``exact``: whether the ids decode to the text again. They do
     unless the text holds the character that stands for a space in pieces, or
-    half of a surrogate pair.
+    half of a surrogate pair. The columns named in ``keep`` come last, as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
@@ -308,11 +308,13 @@ def encode(docs: DataFrame, pieces: Pieces, verify: bool = False) -> DataFrame:
                 spans = zip(texts, offsets.tolist(), offsets[1:].tolist())
                 exact = [decode_ids(shared.value, ids[a:b].tolist()) == (text or "") for text, a, b in spans]
                 columns["exact"] = pa.array(exact, pa.bool_())
+            columns |= {name: batch.column(i) for i, name in enumerate(keep, 2)}
             yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, ids array<int>, tokens bigint" + ", exact boolean" * verify
-    return docs.select("doc_id", "text").mapInArrow(encoded, schema)
+    schema += "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select("doc_id", "text", *keep).mapInArrow(encoded, schema)
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:

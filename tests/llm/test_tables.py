@@ -76,6 +76,40 @@ def test_mix_meets_its_targets(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_rows_follow_the_schedule(spark):
+    rows = [(i, f" a{i}\t" + f"w{i}  " * (i % 97), ["b", "a", None][i % 3]) for i in range(300)]
+    rows += [(300, " long" * 9000 + "\n", "b"), (301, None, "b"), (302, " ", "a"), rows[40], rows[40], (None, "one two", "a"), (7, "other", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    found = mixed_corpus(docs, block_words=16).collect()
+    assert [r.slot for r in found] == sorted(r.slot for r in found)
+    taken, slots, starts = Counter(), Counter(), defaultdict(Counter)
+    for r in found:
+        n = len(r.text.split())
+        taken[r.source] += n
+        slots[r.slot] += n
+        starts[r.doc_id, r.source][r.from_word, r.text] += 1
+    want = slow_targets(sizes)
+    assert all(abs(taken[s] - t) <= 1 for s, t in want.items())
+    assert max(slots.values()) == 16 and sum(n < 16 for n in slots.values()) <= len(want)
+    # every stretch of the schedule holds the sources close to their shares
+    head = Counter()
+    for r in found:
+        head[r.source] += len(r.text.split()) * (r.slot < len(slots) // 4)
+    assert all(abs(head[s] / sum(head.values()) - t / sum(want.values())) < 0.02 for s, t in want.items())
+    # where a source is read whole, the pieces of a document hold all its words
+    whole = {s for s, t in want.items() if t >= sizes[s]}
+    assert whole
+    for doc_id, text, source in rows:
+        if source in whole and doc_id not in (7, None) and (text or "").split():
+            words, pieces = text.split(), starts[doc_id, source]
+            assert {w for _, piece in pieces for w in piece.split()} == set(words)
+            assert all(piece in text and piece.split() == words[at:][: len(piece.split())] for at, piece in pieces)
+    assert mixed_corpus(docs.limit(0)).count() == 0
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((400, 16)) * rng.uniform(0.5, 2, (400, 1))
