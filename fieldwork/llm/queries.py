@@ -18,6 +18,10 @@ from fieldwork.llm.repeated_passages import repeated_passages
 from fieldwork.llm.secret_scan import find_secrets
 from fieldwork.llm.sharding import assign_shards, even_tree, grown
 from fieldwork.llm.simhash import near_duplicates
+from fieldwork.llm.token_alignment import align, model_bytes
+from fieldwork.llm.token_files import read_ids, tokenizer_json, write_ids
+from fieldwork.llm.whitening import whiten
+from fieldwork.session import output_dir
 
 SHARDS = 24
 
@@ -79,3 +83,22 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives back its text."""
     return codec.encode(_table(spark, root, "documents"), codec.load_pieces(), verify=True)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's whitened coordinates along the eight leading principal components."""
+    # null where the squared distance times n squared needs more than 64 bits
+    return whiten(_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    found = align(_table(spark, root, "documents"), tokenizer_json(), model_bytes(), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to files and read them back, with a checksum of each document's ids."""
+    path = output_dir(spark, "token_ids")
+    write_ids(_table(spark, root, "documents"), path, tokenizer_json())
+    return read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
