@@ -30,9 +30,11 @@ from sentencepiece import SentencePieceProcessor
 
 from fieldwork.llm.store import stored
 from fieldwork.llm.token_files import tokenizer_of
-from fieldwork.llm.words import SLICE, distinct_words, gathered, slices
+from fieldwork.llm.words import distinct_words, gathered, slices
 
 MODEL_FILE = "piece_bpe_32k.model"
+#: Characters aligned at a time, which bounds memory.
+SLICE = 1 << 23
 
 
 @dataclass
@@ -188,7 +190,7 @@ def align_texts(texts: list[str], json: str, model: bytes, digest: bool) -> Batc
     counts, broken = np.zeros((len(texts), len(COUNTS)), np.int64), np.zeros(len(texts), bool)
     groups: list = [hashlib.sha256() if digest else [] for _ in texts]
     found = []
-    for rows, parts, _ in slices([" " + text if text else "" for text in texts]):
+    for rows, parts, _ in slices([" " + text if text else "" for text in texts], SLICE):
         codes, bounds, words = distinct_words(parts)
         own = aligned_words(words, json, model)
         table = np.column_stack([getattr(own, name) for name in COUNTS])

@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,12 @@ from tokenizers import Tokenizer
 from fieldwork.llm.words import distinct_words, gathered, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Characters encoded at a time, and words among them: both bound memory.
+SLICE, WORDS = 1 << 24, 1 << 14
+#: Once so many words are known, no more are kept.
+KEPT = 1 << 19
+#: The first place where a Latin letter meets another ASCII character, which byte-level vocabularies never join.
+TAIL = r"(?s)^(?P<head>.*?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])(?P<tail>[\x00-@\[-`{-\x7f].*)$"
 #: Ids after which a block ends with the document at hand.
 BLOCK = 1 << 17
 #: Ids packed at a time: a multiple of 8, so that every run of them ends with a whole byte.
@@ -44,14 +51,41 @@ def tokenizer_of(json: str) -> Tokenizer:
     return found
 
 
-def encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
-    """The ids of each text, in one or more parts, and whether a part is its text's last."""
-    for _, parts, ended in slices(texts):
+@lru_cache(maxsize=1)
+def known_words(json: str) -> dict[str, bytes]:
+    """Ids of the words that this Python worker has encoded, kept from task to task."""
+    return {}
+
+
+def _ids(tokenizer: Tokenizer, known: dict[str, bytes], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words end to end, and how many each has."""
+    new, fresh = [word for word in words if word not in known], {}
+    for at in range(0, len(new), WORDS):
+        some = new[at : at + WORDS]
+        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            fresh[word] = np.array(found.ids, np.uint32).tobytes()
+    if len(known) < KEPT:
+        known.update(fresh)
+    ids = [known[word] if word in known else fresh[word] for word in words]
+    return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+
+
+def encoded(json: str, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
+    """The ids of each text, in one or more parts, and whether a part is its text's last.
+
+    Words are encoded apart from the punctuation after them, so that few are different.
+    """
+    tokenizer, known = tokenizer_of(json), known_words(json)
+    for _, parts, ended in slices(texts, SLICE):
         codes, bounds, words = distinct_words(parts)
-        ids = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        found, upto = gathered(np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes, codes)
-        ends = upto[bounds].tolist()
+        words = pa.array(words, pa.string())
+        cut = pc.extract_regex(words, TAIL)
+        heads = pc.coalesce(pc.struct_field(cut, "head"), words)
+        tails = pc.coalesce(pc.struct_field(cut, "tail"), "")
+        both = pa.concat_arrays([heads, tails]).dictionary_encode()
+        halves = both.indices.to_numpy().reshape(2, -1).T
+        found, upto = gathered(*_ids(tokenizer, known, both.dictionary.to_pylist()), halves[codes].ravel())
+        ends = upto[2 * bounds].tolist()
         for i, (begin, end) in enumerate(zip(ends, ends[1:]), 1):
             yield found[begin:end], ended or i < len(parts)
 
@@ -92,7 +126,6 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> No
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizer_of(shared.value)
         part, before, names, sizes, ids, size, waiting = None, 0, [], [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -106,7 +139,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> No
             )
             part = batch["part"][0].as_py() if batch.num_rows else part
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for found, last in encoded(own, [text or "" for text in batch["text"].to_pylist()]):
+            for found, last in encoded(shared.value, [text or "" for text in batch["text"].to_pylist()]):
                 ids.append(found)
                 waiting += len(found)
                 if not last:

@@ -14,29 +14,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Characters handled at a time, which bounds memory.
-SLICE = 1 << 23
 CUT = re.compile(r"(?<=\S)(?= \S)")
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 #: Texts in which some space is no place to cut.
 UNEVEN = f"{_WHITE} | {_WHITE}| $"
 
 
-def slices(texts: list[str]) -> Iterator[tuple[list[int], list[str], bool]]:
-    """Row numbers and texts in slices of about ``SLICE`` characters, and whether the last text ends there.
+def slices(texts: list[str], limit: int) -> Iterator[tuple[list[int], list[str], bool]]:
+    """Row numbers and texts in slices of about ``limit`` characters, and whether the last text ends there.
 
     Longer texts are cut between words and go on in the next slice.
     """
     rows, parts, size = [], [], 0
     for row, text in enumerate(texts):
         begin = 0
-        while len(text) - begin > SLICE and (cut := CUT.search(text, begin + SLICE)):
+        while len(text) - begin > limit and (cut := CUT.search(text, begin + limit)):
             yield [*rows, row], [*parts, text[begin : cut.start()]], False
             rows, parts, size, begin = [], [], 0, cut.start()
         rows.append(row)
         parts.append(text[begin:])
         size += len(parts[-1])
-        if size > SLICE:
+        if size > limit:
             yield rows, parts, True
             rows, parts, size = [], [], 0
     if rows:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fieldwork.llm import words
+from fieldwork.llm import token_alignment, token_files
 from fieldwork.llm.token_alignment import align, align_documents, link_counts, model_bytes
 from fieldwork.llm.token_files import pack, read_ids, read_range, tokenizer_json, tokenizer_of, unpack, write_ids
 from fieldwork.llm.whitening import count_above, leading_components, whiten
@@ -17,7 +17,7 @@ from fieldwork.llm.whitening import count_above, leading_components, whiten
 ODD = [
     None, "", " ", "  ", "a", " a", "a ", "a  b", "the cat sat on the mat, the cat said.", "the cat sat on the mat, the cat said.",
     "line\n next\n\n  indented\t\ttabs \n", "naïve café 中文的 text \U0001f469‍\U0001f680 x　y \xa0 z",
-    "a ▁ b", "<|endoftext|> <s> </s>", "x\x00y \x1c z", "it's they'll 12345 !?", "é cole " * 40, "\n", "word " * 300,
+    "a ▁ b", "<|endoftext|> <s> </s>", "x\x00y \x1c z", "it's they'll 12345 !?", "Don't, “quote”—x1,2 a×b ok...\n\n\nNext: é, ß! ñ7 'tis", "é cole " * 40, "\n", "word " * 300,
 ]
 
 
@@ -42,9 +42,9 @@ def test_packed_ids_come_back_from_any_place(bits):
         assert (unpack(packed, bits, first, count) == ids[first : first + count]).all()
 
 
-@pytest.mark.parametrize("limit", [words.SLICE, 64])
+@pytest.mark.parametrize("limit", [token_files.SLICE, 64])
 def test_files_hold_the_ids_of_whole_texts(spark, tmp_path, vocabularies, monkeypatch, limit):
-    monkeypatch.setattr(words, "SLICE", limit)
+    monkeypatch.setattr(token_files, "SLICE", limit)
     tokenizer, _ = vocabularies
     docs = table(spark, ODD)
     write_ids(docs, f"{tmp_path}/ids", tokenizer)
@@ -103,11 +103,11 @@ def slow_alignment(texts, own, model):
     ], held
 
 
-@pytest.mark.parametrize("limit", [words.SLICE, 64])
+@pytest.mark.parametrize("limit", [token_alignment.SLICE, 64])
 def test_alignment_equals_pairs_of_decoded_tokens(spark, vocabularies, monkeypatch, limit):
     from sentencepiece import SentencePieceProcessor
 
-    monkeypatch.setattr(words, "SLICE", limit)
+    monkeypatch.setattr(token_alignment, "SLICE", limit)
     docs = table(spark, ODD)
     rows = docs.collect()
     own, model = tokenizer_of(vocabularies[0]), SentencePieceProcessor(model_proto=vocabularies[1])
