@@ -192,7 +192,7 @@ def align_texts(texts: list[str], json: str, model: bytes, digest: bool) -> Batc
     found = []
     for rows, parts, _ in slices([" " + text if text else "" for text in texts], SLICE):
         codes, bounds, words = distinct_words(parts)
-        own = aligned_words(words, json, model)
+        own = aligned_words(words.to_pylist(), json, model)
         table = np.column_stack([getattr(own, name) for name in COUNTS])
         later = counts[rows, 0] > 0
         counts[rows] += np.add.reduceat(table[codes], bounds[:-1])

@@ -34,6 +34,8 @@ TAIL = r"(?s)^(?P<head>.*?[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])(?P<t
 BLOCK = 1 << 17
 #: Ids packed at a time: a multiple of 8, so that every run of them ends with a whole byte.
 RUN = 1 << 16
+#: Widths of whole numbers of bytes, which need no shifting.
+WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -78,7 +80,6 @@ def encoded(json: str, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
     tokenizer, known = tokenizer_of(json), known_words(json)
     for _, parts, ended in slices(texts, SLICE):
         codes, bounds, words = distinct_words(parts)
-        words = pa.array(words, pa.string())
         cut = pc.extract_regex(words, TAIL)
         heads = pc.coalesce(pc.struct_field(cut, "head"), words)
         tails = pc.coalesce(pc.struct_field(cut, "tail"), "")
@@ -92,6 +93,8 @@ def encoded(json: str, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as ``bits`` bits each, lowest bit first."""
+    if bits in WHOLE:
+        return ids.astype(WHOLE[bits]).tobytes()
     runs = []
     for at in range(0, len(ids), RUN):
         wide = ids[at : at + RUN].astype("<u4").view(np.uint8).reshape(-1, 4)
@@ -101,6 +104,8 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     """``count`` ids from number ``first`` on; only their own bytes are read."""
+    if bits in WHOLE:
+        return np.frombuffer(packed, WHOLE[bits], count, first * bits // 8).astype("<u4")
     found = np.empty(count, "<u4")
     for at in range(0, count, RUN):
         some = min(RUN, count - at)

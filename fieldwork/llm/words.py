@@ -41,21 +41,21 @@ def slices(texts: list[str], limit: int) -> Iterator[tuple[list[int], list[str],
         yield rows, parts, True
 
 
-def distinct_words(parts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def distinct_words(parts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
     """The number of every word of all texts, where each text's words begin (and the last end), and the words."""
     texts = pa.array(parts, pa.string())
     if pc.any(pc.match_substring_regex(texts, UNEVEN)).as_py():
         lists = [CUT.split(part) for part in parts]
         found = pa.array([word for words in lists for word in words], pa.string()).dictionary_encode()
         bounds = np.cumsum([0, *map(len, lists)])
-        return found.indices.to_numpy(), bounds, found.dictionary.to_pylist()
+        return found.indices.to_numpy(), bounds, found.dictionary
     lists = pc.split_pattern(texts, " ")
     flat, bounds = lists.flatten(), lists.offsets.to_numpy()
     found = flat.dictionary_encode()
     codes = found.indices.to_numpy().copy()
     codes[bounds[:-1]] = len(found.dictionary) + np.arange(len(parts))  # no space before a text's first word
-    words = [" " + word for word in found.dictionary.to_pylist()]
-    return codes, bounds, words + flat.take(pa.array(bounds[:-1])).to_pylist()
+    words = pc.binary_join_element_wise(pa.scalar(""), found.dictionary, pa.scalar(" "))
+    return codes, bounds, pa.concat_arrays([words, flat.take(pa.array(bounds[:-1]))])
 
 
 def gathered(values: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
