@@ -35,6 +35,8 @@ from fieldwork.llm.words import distinct_words, gathered, slices
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters aligned at a time, which bounds memory.
 SLICE = 1 << 23
+#: Words encoded at a time; once ``KEPT`` words are known, no more are kept.
+WORDS, KEPT = 1 << 14, 1 << 19
 
 
 @dataclass
@@ -107,7 +109,7 @@ class Words:
     groups: list[str]  # ids of each group, each group closed by ";"
 
 
-def _faithful(words: list[str], sizes: np.ndarray, ids: np.ndarray, counts: np.ndarray, tokens: list[bytes]) -> np.ndarray:
+def _faithful(words: list[str], ids: np.ndarray, counts: np.ndarray, tokens: list[bytes]) -> np.ndarray:
     """Which words the tokens' bytes spell."""
     ends = np.cumsum(counts).tolist()
     numbers = ids.tolist()
@@ -117,33 +119,56 @@ def _faithful(words: list[str], sizes: np.ndarray, ids: np.ndarray, counts: np.n
     return np.array([b"".join([tokens[i] for i in numbers[a:b]]) == word.encode() for word, a, b in spans])
 
 
+@lru_cache(maxsize=1)
+def known_words(json: str, model: bytes) -> dict[str, tuple[bytes, bytes]]:
+    """Tokens of the words that this Python worker has encoded, kept from task to task."""
+    return {}
+
+
+def _parts(table: np.ndarray, counts: list[int]) -> Iterator[bytes]:
+    """Each word's rows of a table of ids and spans, as bytes."""
+    data, end = table.astype(np.int32).tobytes(), 0
+    for count in counts:
+        begin, end = end, end + 12 * count
+        yield data[begin:end]
+
+
+def _tokens(words: list[str], json: str, model: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For either tokenizer: id, start and end of all words' tokens, as the library gives them, and how many each word has."""
+    first, (second, _), known = tokenizer_of(json), piece_model(model), known_words(json, model)
+    new, fresh = [word for word in words if word not in known], {}
+    for at in range(0, len(new), WORDS):
+        some = new[at : at + WORDS]
+        found = first.encode_batch(some, add_special_tokens=False)
+        ids = [x.ids for x in found]
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(x.offsets for x in found)), np.int64).reshape(-1, 2)
+        a = _parts(np.column_stack([np.fromiter(chain.from_iterable(ids), np.int64), spans]), [*map(len, ids)])
+        # the model puts a space before what it is given
+        pieces = [x.pieces for x in second.encode([word[1:] for word in some], return_type="proto", num_threads=1)]
+        table = np.fromiter((x for own in pieces for p in own for x in (p.id, p.begin, p.end)), np.int64).reshape(-1, 3)
+        fresh.update(zip(some, zip(a, _parts(table, [*map(len, pieces)]))))
+    if len(known) < KEPT:
+        known.update(fresh)
+    for side in zip(*[known[word] if word in known else fresh[word] for word in words]):
+        table = np.frombuffer(b"".join(side), np.int32).reshape(-1, 3).astype(np.int64)
+        yield table, np.fromiter(map(len, side), np.int64, len(side)) // 12
+
+
 def aligned_words(words: list[str], json: str, model: bytes) -> Words:
     """Tokens and links of words, each of which begins with a space."""
-    first, a = tokenizer_of(json), byte_level_vocabulary(json)
-    second, b = piece_model(model)
+    a, (_, b) = byte_level_vocabulary(json), piece_model(model)
     codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
     byte_at = np.concatenate(([0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))
     letters = np.fromiter(map(len, words), np.int64, len(words))
     begins = np.cumsum(letters) - letters
-    sizes = byte_at[begins + letters] - byte_at[begins]
-
-    found = first.encode_batch(words, add_special_tokens=False)
-    a_ids = [x.ids for x in found]
-    n_a = np.fromiter(map(len, a_ids), np.int64, len(words))
-    a_ids = np.fromiter(chain.from_iterable(a_ids), np.int64, n_a.sum())
-    spans = chain.from_iterable(chain.from_iterable(x.offsets for x in found))
-    spans = np.fromiter(spans, np.int64, 2 * len(a_ids)).reshape(-1, 2) + np.repeat(begins, n_a)[:, None]
-    a_ends = byte_ends(byte_at[spans[:, 0]], byte_at[spans[:, 1]], a.sizes[a_ids])
-    del found
-
-    # the model puts a space before what it is given; its spans count the bytes after that space
-    pieces = [x.pieces for x in second.encode([word[1:] for word in words], return_type="proto", num_threads=1)]
-    n_b = np.fromiter(map(len, pieces), np.int64, len(words))
-    pieces = np.fromiter((x for own in pieces for p in own for x in (p.id, p.begin, p.end)), np.int64, 3 * n_b.sum()).reshape(-1, 3)
-    b_ids, spans = pieces[:, 0], pieces[:, 1:] + np.repeat(byte_at[begins] + 1, n_b)[:, None]
+    (a_tokens, n_a), (b_tokens, n_b) = _tokens(words, json, model)
+    # spans count characters of the word on one side, and bytes after its first space on the other
+    a_ids, spans = a_tokens[:, 0], byte_at[a_tokens[:, 1:] + np.repeat(begins, n_a)[:, None]]
+    a_ends = byte_ends(spans[:, 0], spans[:, 1], a.sizes[a_ids])
+    b_ids, spans = b_tokens[:, 0], b_tokens[:, 1:] + np.repeat(byte_at[begins] + 1, n_b)[:, None]
     b_ends = byte_ends(spans[:, 0], spans[:, 1], b.sizes[b_ids])
 
-    same = _faithful(words, sizes, a_ids, n_a, a.tokens) & _faithful(words, sizes, b_ids, n_b, b.tokens)
+    same = _faithful(words, a_ids, n_a, a.tokens) & _faithful(words, b_ids, n_b, b.tokens)
     if not same.all():
         kept_a, kept_b = np.repeat(same, n_a), np.repeat(same, n_b)
         a_ids, a_ends, b_ids, b_ends = a_ids[kept_a], a_ends[kept_a], b_ids[kept_b], b_ends[kept_b]
