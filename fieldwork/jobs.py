@@ -20,10 +20,12 @@ from fieldwork.operators.html import html_nodes as _html_nodes, page_texts
 from fieldwork.operators.similarity import shared_item_counts
 from fieldwork.plans import assignment as asg
 from fieldwork.plans import citations as cit
+from fieldwork.plans import clusters as clu
 from fieldwork.plans import contacts as con
 from fieldwork.plans import corpus as cor
 from fieldwork.plans import effects as eff
 from fieldwork.plans import experiment as exp
+from fieldwork.plans import monitoring as mon
 from fieldwork.plans import prediction as pred
 from fieldwork.plans import stability as stab
 from fieldwork.plans import survey as sur
@@ -52,6 +54,10 @@ def _analysis(spark, root, passes: int = 1):
     return table.checkpoint(eager=True) if passes > 1 else table
 
 
+def _experiment(spark, root):
+    return tuple(_t(spark, root, name) for name in ("assignments", "exp_users", "user_days"))
+
+
 # --- experiment ---------------------------------------------------------------------
 
 
@@ -135,6 +141,41 @@ def multiple_testing(spark, root):
     return eff.multiple_testing(spark, _analysis(spark, root, passes=3))
 
 
+def cumulative_effects(spark, root):
+    """Treatment effect on outcomes accumulated up to each day of the experiment."""
+    return mon.cumulative_effects(*_experiment(spark, root))
+
+
+def logging_drift(spark, root):
+    """Failed logging and mean clicks per log source and date, against all earlier dates."""
+    return mon.logging_drift(_t(spark, root, "user_days"))
+
+
+def attrition_bounds(spark, root):
+    """Lowest and highest effect of each day that users missing from the log allow."""
+    return mon.attrition_bounds(*_experiment(spark, root))
+
+
+def cluster_power(spark, root):
+    """What randomising whole clusters instead of users would cost."""
+    return clu.cluster_power(_analysis(spark, root))
+
+
+def pooled_cluster_effects(spark, root):
+    """Effect on clicks in every cluster, partially pooled towards the overall effect."""
+    return clu.pooled_cluster_effects(_analysis(spark, root))
+
+
+def exposure_effects(spark, root):
+    """Direct, spillover and total effect of treatment, weighted by the chance of each unit's exposure."""
+    return clu.exposure_effects(_analysis(spark, root))
+
+
+def page_versions(spark, root):
+    """When the content of each saved page address changed, and which version is current."""
+    return web.page_versions(_profiles(spark, root))
+
+
 def placebo_test(spark, root):
     units = exp.experiment_units(_t(spark, root, "assignments"), _t(spark, root, "exp_users"))
     return eff.placebo_test(spark, units)

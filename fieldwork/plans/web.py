@@ -278,3 +278,49 @@ def extract_title_line(pages: DataFrame) -> DataFrame:
     texts = page_texts(pages.where(F.col("html").isNotNull()))
     t = F.regexp_extract("body_lines", TITLE_LINE, 0)
     return texts.select("page_id", F.when(t != "", F.trim(t)).alias("title"))
+
+
+# --- versions of saved pages ------------------------------------------------------------
+
+
+def page_versions(pages: DataFrame) -> DataFrame:
+    """Unbroken runs of equal content per normalised address, in the order of the fetches.
+
+    Content is compared by status and a digest. An address may have been fetched
+    any number of times, so its fetches are compared within each month first;
+    the months of an address are then joined up by their first and last content
+    and by how many changes came before.
+    """
+    content = F.struct("http_status", F.sha2(F.col("html").cast("binary"), 256).alias("digest"))
+    keyed = pages.select(
+        normalize_url("url").alias("norm_url"),
+        F.date_trunc("month", "fetched_at").alias("month"),
+        "fetched_at",
+        "page_id",
+        content.alias("content"),
+    )
+    within = Window.partitionBy("norm_url", "month").orderBy("fetched_at", "page_id")
+    marked = keyed.withColumn("previous", F.lag("content").over(within))
+    changed = F.when(F.col("previous").isNotNull() & ~F.col("previous").eqNullSafe(F.col("content")), 1).otherwise(0)
+    marked = marked.withColumn("changes", F.sum(changed).over(within))
+    when = F.struct("fetched_at", "page_id")
+    months = marked.groupBy("norm_url", "month").agg(
+        F.min_by("content", when).alias("first"), F.max_by("content", when).alias("last"), F.max("changes").alias("changes")
+    )
+    history = Window.partitionBy("norm_url").orderBy("month")
+    before = F.lag("last").over(history)
+    months = months.withColumn("new", F.when(before.isNull() | ~before.eqNullSafe(F.col("first")), 1).otherwise(0))
+    months = months.select("norm_url", "month", (F.sum(F.col("new") + F.col("changes")).over(history) - F.col("changes")).alias("base"))
+    numbered = marked.join(
+        months.withColumnsRenamed({"norm_url": "address", "month": "own_month"}),
+        F.col("norm_url").eqNullSafe(F.col("address")) & (F.col("month") == F.col("own_month")),
+    )
+    versions = numbered.groupBy("norm_url", (F.col("base") + F.col("changes")).cast("int").alias("version_no")).agg(
+        F.min("content.http_status").alias("http_status"),
+        F.min_by("page_id", when).alias("first_page_id"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.count(F.lit(1)).alias("n_fetches"),
+    )
+    latest = F.max("version_no").over(Window.partitionBy("norm_url"))
+    return versions.withColumn("is_current", (F.col("version_no") == latest).cast("int"))

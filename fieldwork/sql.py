@@ -10,6 +10,7 @@ from __future__ import annotations
 from fieldwork.plans import citations_sql as C
 from fieldwork.plans import contacts_sql as K
 from fieldwork.plans import experiment_sql as E
+from fieldwork.plans import monitoring_sql as M
 from fieldwork.plans import survey_sql as S
 from fieldwork.plans import text_sql as T
 from fieldwork.streaming import attrition_sql as A
@@ -52,6 +53,11 @@ def oracle_queries() -> dict[str, str]:
         "events_after_assignment": E.EVENTS_AFTER_ASSIGNMENT_SQL,
         "json_props": E.JSON_PROPS_SQL,
         "bh_adjust": E.BH_ADJUST_SQL,
+        "cumulative_effects": M.CUMULATIVE_EFFECTS_SQL,
+        "logging_drift": M.LOGGING_DRIFT_SQL,
+        "cluster_power": M.CLUSTER_POWER_SQL,
+        "pooled_cluster_effects": M.POOLED_CLUSTER_EFFECTS_SQL,
+        "exposure_effects": M.EXPOSURE_EFFECTS_SQL,
         "coerce_numeric": S.COERCE_NUMERIC_SQL,
         "finite_log": S.FINITE_LOG_SQL,
         "drop_missing": S.DROP_MISSING_SQL,
