@@ -145,7 +145,8 @@ def source_slots(sources: DataFrame, block_words: int) -> DataFrame:
         .where("_slots < blocks")
         .withColumn("block", F.explode(F.sequence("_slots", F.col("blocks") - 1)))
     )
-    return ranked.unionByName(short.select((F.lit(slots) + F.col("block")).alias("slot"), "source_no", "block"))
+    late = F.row_number().over(Window.orderBy("block", "source_no")) + F.lit(slots - 1)
+    return ranked.unionByName(short.select(late.alias("slot"), "source_no", "block"))
 
 
 def mix_schedule(lines: DataFrame, sources: DataFrame, block_words: int = 256) -> DataFrame:
@@ -223,6 +224,7 @@ def mixed_corpus(docs: DataFrame, block_words: int = 256, seed: int = 0, **targe
         .agg(F.collect_list(F.struct("slot", "start", "from_word", "words")).alias("_pieces"))
     )
     # Equal rows have a place in the line each: the n-th of them takes the pieces of the n-th place.
+    # They are numbered before the join, which then finds the texts where it needs them.
     places = F.array_sort(F.array_distinct(F.col("_pieces.start")))
     copy = F.row_number().over(Window.partitionBy("_identity").orderBy("_identity"))
     own = F.filter("_pieces", lambda p: p["start"] == F.get(places, F.col("_copy") - 1))
@@ -240,11 +242,16 @@ def mixed_corpus(docs: DataFrame, block_words: int = 256, seed: int = 0, **targe
     texts = F.flatten(F.transform(F.array(words), cut))
     rest = [c for c in docs.columns if c != "text"]
     columns = [F.col("_piece.text") if c == "text" else F.col(c) for c in docs.columns]
+    # Slots fill the schedule evenly, so equal ranges of them make equal partitions, without a sample of the texts.
+    slots = sources.agg(F.sum(F.ceil(F.round("target") / block_words))).first()[0] or 1
+    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.least(F.floor(F.col("_piece.slot") * count / F.lit(int(slots))), F.lit(count - 1)).cast("int")
     return (
         docs.withColumn("_identity", identity)
-        .join(pieces, "_identity")
         .withColumn("_copy", copy)
+        .join(pieces, "_identity")
         .select(*rest, F.explode(texts).alias("_piece"))
-        .orderBy("_piece.slot", "_piece.start", "_piece.from_word")
+        .repartitionById(count, part)
+        .sortWithinPartitions("_piece.slot", "_piece.start", "_piece.from_word")
         .select(*columns, "_piece.slot", "_piece.from_word")
     )
