@@ -24,6 +24,7 @@ from fieldwork.plans import clusters as clu
 from fieldwork.plans import contacts as con
 from fieldwork.plans import corpus as cor
 from fieldwork.plans import effects as eff
+from fieldwork.plans import embedding_map as emb
 from fieldwork.plans import experiment as exp
 from fieldwork.plans import monitoring as mon
 from fieldwork.plans import prediction as pred
@@ -721,6 +722,12 @@ def topic_info(spark, root):
     return top.topic_info(labelled, weights)
 
 
+def topic_hierarchy(spark, root):
+    """Merge tree of film genres by the words of their plots."""
+    genres = cor.parse_map_values(_meta(spark, root)).select("wikipedia_movie_id", F.explode(F.array_distinct("genres")).alias("topic"))
+    return top.topic_hierarchy(top.genre_term_counts(top.term_counts(_docs(spark, root)), genres))
+
+
 def topic_relevance(spark, root):
     return top.topic_relevance(top.topic_term_counts(_labelled(spark, root)))
 
@@ -807,7 +814,13 @@ def topic_counts(spark, root):
 
 
 def embedding_topics(spark, root):
-    return pred.embedding_topics(_t(spark, root, "embeddings"))
+    """Dense topics of document embeddings on a map of five dimensions, -1 for documents in none."""
+    return emb.map_embeddings(_t(spark, root, "embeddings"), "vec_id", topics=True)
+
+
+def reduce_embeddings(spark, root):
+    """Film plots in five dimensions, those on a common theme side by side."""
+    return emb.map_embeddings(_t(spark, root, "plot_embeddings"), "wikipedia_movie_id")
 
 
 # --- files in other formats -------------------------------------------------------------

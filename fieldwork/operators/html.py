@@ -12,8 +12,8 @@ tables, links - is joins and windows on that table in Spark.
 
 Node rows use nested-set numbering: ``node_no`` is the pre-order position
 and ``last_no`` the number of the last descendant, so "inside element X" is
-a range condition on the same page. A page that cannot be parsed yields no
-rows; it never fails the job.
+a range condition on the same page. A page that cannot be parsed counts as
+an empty document; it never fails the job, and ``unreadable_pages`` lists it.
 """
 
 from __future__ import annotations
@@ -90,6 +90,7 @@ class _Tree(HTMLParser):
         self.stack: list[int] = []
         self.head = -1
         self.body = -1
+        self.failed = False
 
     # -- construction helpers
     def _new(self, tag: str, attrs, parent: int) -> int:
@@ -224,6 +225,10 @@ class _Tree(HTMLParser):
                 self._close_to(pos)
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # browsers take every <![...> in a page for a comment
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if not data:
             return
@@ -248,8 +253,14 @@ def parse(html: str | None) -> _Tree | None:
     if html is None:
         return None
     tree = _Tree()
-    tree.feed(html)
-    tree.finish()
+    try:
+        tree.feed(html)
+        tree.finish()
+    except (AssertionError, ValueError, IndexError, RecursionError):
+        # what the tokenizer can't read is an empty document; ``unreadable_pages`` lists these pages
+        tree = _Tree()
+        tree.finish()
+        tree.failed = True
     return tree
 
 
@@ -352,3 +363,13 @@ def html_nodes(pages: DataFrame) -> DataFrame:
 def page_texts(pages: DataFrame) -> DataFrame:
     """Per page: body text (text nodes joined by spaces, collapsed) and raw lines."""
     return pages.select("page_id", "html").mapInPandas(_text_batches, PAGE_TEXT_SCHEMA)
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """page_id of every page that the parser gave up on and took for an empty document."""
+
+    def failed(batches):
+        for batch in batches:
+            yield batch.loc[[html is not None and parse(html).failed for html in batch["html"]], ["page_id"]]
+
+    return pages.select("page_id", "html").mapInPandas(failed, "page_id bigint")

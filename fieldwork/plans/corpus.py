@@ -90,7 +90,7 @@ def min_length_docs(plots: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 def left_join_enrich(plots: DataFrame, meta: DataFrame) -> DataFrame:
-    m = meta.select("wikipedia_movie_id", F.trim("movie_name").alias("movie_name"), "release_date")
+    m = meta.select("wikipedia_movie_id", F.regexp_replace("movie_name", r"(?U)^\s+|\s+$", "").alias("movie_name"), "release_date")
     return plots.join(m, "wikipedia_movie_id", "left").select(
         "wikipedia_movie_id", "movie_name", "release_date", F.char_length("plot_text").cast("int").alias("text_len")
     )

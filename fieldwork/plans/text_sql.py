@@ -123,7 +123,7 @@ WHERE plot_text IS NOT NULL AND length(plot_text) >= 200
 """
 
 LEFT_JOIN_ENRICH_SQL = """
-SELECT p.wikipedia_movie_id, trim(m.movie_name) AS movie_name, m.release_date, length(p.plot_text)::INTEGER AS text_len
+SELECT p.wikipedia_movie_id, regexp_replace(m.movie_name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS movie_name, m.release_date, length(p.plot_text)::INTEGER AS text_len
 FROM plot_summaries p LEFT JOIN movie_meta m ON p.wikipedia_movie_id = m.wikipedia_movie_id
 """
 

@@ -10,6 +10,10 @@ boundary (LDA, Word2Vec), built by Spark ML from token arrays.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, PCA, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,6 +25,8 @@ from fieldwork.functions.text import letter_run_tokens, vectorizer_tokens
 from fieldwork.operators.ordering import with_row_number
 
 MIN_DF = 5
+#: Parts into which terms are cut when topics are compared.
+TERM_BUCKETS = 256
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -122,6 +128,70 @@ def topic_info(labelled: DataFrame, weights: DataFrame, outlier: str = "other",
     )
 
 
+def genre_term_counts(counts: DataFrame, genres: DataFrame, id_col: str = "wikipedia_movie_id") -> DataFrame:
+    """(topic, term, count) where a document counts in full under each of its topics (id, topic)."""
+    labelled = counts.join(genres, id_col)
+    return labelled.groupBy("topic", "term").agg(F.sum("n").alias("count"))
+
+
+def topic_products(weights: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Topics in ascending order and the inner products of their word weights, from (topic, term, weight).
+
+    The terms are cut into buckets; a task multiplies the topics' weights in one
+    bucket as a matrix, so a term that all topics share makes no pairs of rows.
+    """
+    names = [r.topic for r in weights.select("topic").distinct().orderBy("topic").collect()]
+    place = weights.sparkSession.sparkContext.broadcast({name: i for i, name in enumerate(names)})
+
+    def products(rows: pa.Table) -> pa.Table:
+        terms, column = np.unique(rows["term"].to_numpy(zero_copy_only=False), return_inverse=True)
+        matrix = np.zeros((len(names), len(terms)))
+        matrix[[place.value[x] for x in rows["topic"].to_pylist()], column] = rows["weight"].to_numpy()
+        dots = matrix @ matrix.T
+        i, j = np.nonzero(np.triu(dots))
+        return pa.table({"i": i.astype(np.int32), "j": j.astype(np.int32), "dot": dots[i, j]})
+
+    bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).alias("bucket")
+    dots = weights.select(bucket, "topic", "term", "weight").groupBy("bucket").applyInArrow(products, "i int, j int, dot double")
+    total = np.zeros((len(names), len(names)))
+    for row in dots.groupBy("i", "j").agg(F.sum("dot").alias("dot")).toLocalIterator():
+        total[row.i, row.j] = total[row.j, row.i] = row.dot
+    return names, total
+
+
+def merge_tree(names: Sequence[str], distance: np.ndarray) -> list[tuple[int, list[str], list[str], float]]:
+    """Join the two nearest groups until one is left; distances to a new group follow Ward's rule.
+
+    In each step the pair with the smallest distance is joined, of equal ones the
+    pair whose first names come first. ``names`` are in ascending order.
+    """
+    far = np.where(np.eye(len(names), dtype=bool), np.inf, distance)
+    groups, steps = [[name] for name in names], []
+    for step in range(1, len(names)):
+        a, b = divmod(int(np.argmin(np.round(far, 12))), len(names))
+        na, nb, n = len(groups[a]), len(groups[b]), np.array([len(g) for g in groups])
+        steps.append((step, sorted(groups[a]), sorted(groups[b]), float(far[a, b])))
+        with np.errstate(invalid="ignore"):
+            joined = np.sqrt(((na + n) * far[a] ** 2 + (nb + n) * far[b] ** 2 - n * far[a, b] ** 2) / (na + nb + n))
+        # the group keeps the place of its first name
+        groups[a], groups[b] = groups[a] + groups[b], []
+        joined[[a, b]] = np.inf
+        far[a], far[:, a] = joined, joined
+        far[b], far[:, b] = np.inf, np.inf
+    return steps
+
+
+def topic_hierarchy(counts: DataFrame) -> DataFrame:
+    """Merge tree of topics by their class-based word weights, one row per merge.
+
+    Only the distances between topics, which are few, come to the driver.
+    """
+    names, dots = topic_products(class_tfidf(counts))
+    length = np.sqrt(np.diag(dots))
+    steps = merge_tree(names, 1 - dots / np.outer(length, length)) if names else []
+    return counts.sparkSession.createDataFrame(steps, "step int, group_a array<string>, group_b array<string>, distance double")
+
+
 def topic_relevance(counts: DataFrame, lam: float = 0.6) -> DataFrame:
     topic_tot = counts.groupBy("topic").agg(F.sum("count").alias("_tt"))
     term_tot = counts.groupBy("term").agg(F.sum("count").alias("_wt"))

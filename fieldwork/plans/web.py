@@ -155,19 +155,32 @@ def page_links(nodes: DataFrame) -> DataFrame:
     return kept.where(F.col("link").isNotNull()).groupBy("page_id", "link").agg(F.count(F.lit(1)).alias("n"))
 
 
-def page_sequence(nodes: DataFrame) -> DataFrame:
-    """Expected listing pages 1..max N per host, and which of them are linked."""
+#: The most listing pages that a directory may have.
+MOST_LISTING_PAGES = 1_000_000
+
+
+def listing_links(nodes: DataFrame) -> DataFrame:
+    """Links to numbered listing pages: host, page_no (null if the number is no bigint), plausible."""
     pattern = r"(?i)^https://([^/?#]+)/people/\?page=([0-9]+)$"
     links = nodes.where((F.col("tag") == "a") & F.col("link").rlike(pattern)).select(
         F.lower(F.regexp_extract("link", pattern, 1)).alias("host"),
-        F.regexp_extract("link", pattern, 2).cast("int").alias("page_no"),
-    ).where(F.col("page_no") > 0)
-    seen = links.distinct()
+        F.regexp_extract("link", pattern, 2).try_cast("bigint").alias("page_no"),
+    )
+    plausible = F.coalesce(F.col("page_no").between(1, MOST_LISTING_PAGES), F.lit(False))
+    return links.withColumn("plausible", plausible)
+
+
+def page_sequence(nodes: DataFrame) -> DataFrame:
+    """Expected listing pages 1..max N per host, and which of them are linked.
+
+    Links with an impossible number don't count; ``listing_links`` marks them.
+    """
+    seen = listing_links(nodes).where("plausible").select("host", F.col("page_no").cast("int").alias("page_no")).distinct()
     top = seen.groupBy("host").agg(F.max("page_no").alias("max_n"))
     grid = top.select("host", F.explode(F.sequence(F.lit(1), F.col("max_n"))).alias("page_no"))
     return grid.join(seen.withColumn("linked", F.lit(1)), ["host", "page_no"], "left").select(
         "host",
-        F.col("page_no").cast("int").alias("page_no"),
+        "page_no",
         F.concat(F.lit("https://"), F.col("host"), F.lit("/people/?page="), F.col("page_no").cast("string")).alias("url"),
         F.coalesce("linked", F.lit(0)).alias("linked"),
     )

@@ -89,6 +89,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("wikipedia_movie_id", T.LongType()),
         ("plot_text", T.StringType()),
     ),
+    "plot_embeddings": _struct(
+        ("wikipedia_movie_id", T.LongType()),
+        ("embedding", T.ArrayType(T.FloatType())),
+    ),
     # web
     "profile_pages": _struct(
         ("page_id", T.LongType()),

@@ -1,130 +1,88 @@
 """Restartable merge of arriving user-day rows into a de-duplicated table.
 
-The target holds one row per (user_id, day): the delivery with the latest
-``ingested_at`` and the number of deliveries received. It is stored as
-merge-on-read Parquet under ``target``:
-
-- ``delta/`` - each batch's own rows, already reduced to one row per key (so a
-  batch costs in proportion to its size, never to the table);
-- ``base/`` - optional compacted snapshots of everything before them, written
-  every ``compact_every`` batches to bound read cost;
-- ``_progress/`` - one log row per committed batch or snapshot.
-
-A batch is committed only after its delta is written. The log holds a digest
-of what each batch contained: a replayed batch is skipped, and one that has
-gained rows since - a late delivery - takes the place of its earlier delta, so
-nothing is lost or counted twice. Readers see only committed folders. Because "latest row" and "count"
-are associative, the current table - the latest snapshot merged with the
-later deltas - equals one pass over all rows, whatever the batch cuts.
+Each delivery is a partition named by its id, reduced to one row per (user_id,
+day), and written with Spark's dynamic partition overwrite. A replayed delivery
+is recognised by what it holds and skipped, one that has grown replaces itself,
+and one that lacks rows stored under its id is refused. The current table is one
+``groupBy`` over all deliveries: the row with the latest ``ingested_at`` and the
+number of rows received for each key. It equals one pass over all rows, whatever
+the cuts between deliveries.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.sources.tables import SCHEMAS
+
 KEY = ["user_id", "day"]
 VALUE_COLUMNS = ["log_date", "cluster_id", "logged_ok", "clicks", "purchase", "active", "source", "ingested_at"]
-_LOG_SCHEMA = "seq long, batch_id long, kind string, path string, content string"
-
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
+class IncompleteDelivery(ValueError):
+    """A delivery reuses an id but lacks rows that are stored under it."""
 
-def committed_batches(spark: SparkSession, target: str) -> list[Row]:
-    """The progress log in order: seq, batch_id, kind, path, content; a few rows per batch."""
-    log = f"{target}/_progress"
-    if not _path_exists(spark, log):
-        return []
-    return sorted(spark.read.schema(_LOG_SCHEMA).parquet(log).collect())
 
-
-def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Rows (with optional ``arrivals``) -> one row per key, latest delivery kept."""
-    rows = batch if "arrivals" in batch.columns else batch.withColumn("arrivals", F.lit(1).cast("long"))
-    rows = rows.select(*KEY, *VALUE_COLUMNS, "arrivals")
-    if current is not None:
-        rows = current.select(*KEY, *VALUE_COLUMNS, "arrivals").unionByName(rows)
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """One row per key: the latest delivery's, with ``arrivals``, the number of rows of the key."""
+    rows = rows if "arrivals" in rows.columns else rows.withColumn("arrivals", F.lit(1).cast("long"))
     latest = F.max_by(F.struct(*VALUE_COLUMNS), "ingested_at")
     return (
         rows.groupBy(*KEY)
         .agg(latest.alias("r"), F.sum("arrivals").alias("arrivals"))
-        .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in VALUE_COLUMNS], F.col("arrivals").cast("long"))
+        .select(*KEY, *(F.col(f"r.{c}").alias(c) for c in VALUE_COLUMNS), "arrivals")
     )
 
 
-def _commit(target: str, log: list[Row], rows: DataFrame, batch_id: int, kind: str, content: str) -> None:
-    """Write the rows to a folder of their own, then their log entry."""
-    spark, seq = rows.sparkSession, len(log) + 1
-    path = f"{target}/{kind}/{seq}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(path)
-    entry = spark.createDataFrame([(seq, batch_id, kind, path, content)], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{target}/_progress")
-    log.append(entry.first())
-
-
-def _latest(log: list[Row]) -> dict[int, Row]:
-    """The delta that counts for each batch."""
-    return {entry.batch_id: entry for entry in log if entry.kind == "delta"}
-
-
-def _merged(spark: SparkSession, log: list[Row]) -> DataFrame:
-    """The latest snapshot that holds no replaced delta, merged with the deltas after it."""
-    deltas = _latest(log)
-    if not deltas:
-        raise FileNotFoundError("no committed batch")
-    bases = [e for e in log if e.kind == "base" and not _outdated(log, e)]
-    base = bases[-1] if bases else None
-    paths = [e.path for e in deltas.values() if base is None or e.seq > base.seq]
-    if base is not None:
-        paths.append(base.path)
-    return merge_batch(None, spark.read.parquet(*paths))
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def _outdated(log: list[Row], base: Row) -> bool:
-    """Whether a delta that the snapshot holds has been replaced since."""
-    held = {e.batch_id for e in log if e.kind == "delta" and e.seq < base.seq}
-    return any(e.kind == "delta" and e.seq > base.seq and e.batch_id in held for e in log)
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["user_days"].fields)
+    return spark.read.schema(f"{columns}, arrivals bigint, delivery bigint").parquet(target)
 
 
-def _content(batch: DataFrame) -> str:
-    """Number and summed hashes of the rows, whatever their order."""
-    row = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    return f"{row[0]}:{row[1]}"
+def _grown(rows: DataFrame, before: DataFrame) -> bool:
+    """Whether a delivery holds more than what is stored under its id; raises if it holds less."""
+    old = before.select(*KEY, F.col("arrivals").alias("old"), F.col("ingested_at").alias("old_time"))
+    both = rows.select(*KEY, "arrivals", "ingested_at").join(old, KEY, "full")
+    new, stored = F.coalesce("arrivals", F.lit(0)), F.coalesce("old", F.lit(0))
+    lost = (new < stored) | F.coalesce(F.col("ingested_at") < F.col("old_time"), F.lit(False))
+    lacking, more = both.agg(F.count_if(lost), F.count_if(new > stored)).first()
+    if lacking:
+        raise IncompleteDelivery(f"{lacking} user-days are stored under this delivery's id with rows that it lacks")
+    return more > 0
 
 
-def upsert(
-    spark: SparkSession,
-    batches: Iterable[tuple[int, DataFrame]],
-    target: str,
-    compact_every: int = 0,
-) -> DataFrame:
-    """Apply numbered batches in order; returns the current target table.
+def upsert(spark: SparkSession, deliveries: Iterable[tuple[int, DataFrame]], target: str) -> DataFrame:
+    """Store numbered deliveries and return the current table.
 
-    ``compact_every`` > 0 writes a snapshot after every that many batches.
+    Late rows come either under an id of their own or with all rows of the
+    delivery that they belong to.
     """
-    log = committed_batches(spark, target)
-    for batch_id, batch in batches:
-        before, content = _latest(log).get(batch_id), _content(batch)
-        if before is not None and before.content == content:
+    known = set()
+    if _exists(spark, target):
+        known = {row.delivery for row in _stored(spark, target).select("delivery").distinct().collect()}
+    for number, rows in deliveries:
+        rows = merge_rows(rows)
+        if number in known and not _grown(rows, _stored(spark, target).where(F.col("delivery") == number)):
             continue
-        _commit(target, log, merge_batch(None, batch), batch_id, "delta", content)
-        if compact_every and sum(e.kind == "delta" for e in log) % compact_every == 0:
-            _commit(target, log, _merged(spark, log), batch_id, "base", "")
-    return _merged(spark, log)
+        writer = rows.withColumn("delivery", F.lit(number).cast("long")).write.partitionBy("delivery")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    return current_table(spark, target)
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    return _merged(spark, committed_batches(spark, target))
+    return merge_rows(_stored(spark, target))
 
 
 def arrival_batches(user_days: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Cut the log into one batch per arrival day, numbered by the day itself (days since 1970)."""
+    """Cut the log into one delivery per arrival day, numbered by the day itself (days since 1970)."""
     day = F.unix_date(F.to_date("ingested_at"))
     days = sorted(row[0] for row in user_days.select(day).distinct().collect())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.sources.tables import SCHEMAS
@@ -34,42 +35,44 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.orderBy("user_id", "day").collect())
 
 
-def test_batches_replay_and_interruption(spark, tmp_path):
+def test_replayed_deliveries_change_nothing(spark, tmp_path):
     data = _frame(spark)
-    want = _sorted(up.merge_batch(None, data))
+    want = _sorted(up.merge_rows(data))
     target = str(tmp_path / "target")
     batches = up.arrival_batches(data)
     assert len(batches) > 3
-    got = up.upsert(spark, batches[:2], target)
-    # a batch interrupted after writing its rows but before its log entry is invisible
-    b3, frame3 = batches[2]
-    up.merge_batch(None, frame3).write.mode("overwrite").parquet(f"{target}/delta/batch_id={b3}")
-    assert _sorted(up.current_table(spark, target)) == _sorted(got)
-    # restart: replays committed batches (skipped) and redoes the interrupted one
+    # stopped after two deliveries; the restart brings them again
+    up.upsert(spark, batches[:2], target)
+    files = sorted(str(p) for p in (tmp_path / "target").rglob("*.parquet"))
     final = up.upsert(spark, batches, target)
     assert _sorted(final) == want
-    again = up.upsert(spark, batches, target)
-    assert _sorted(again) == want
+    assert set(files) <= {str(p) for p in (tmp_path / "target").rglob("*.parquet")}
+    assert _sorted(up.upsert(spark, reversed(batches), target)) == want
     arrivals = dict(((r["user_id"], r["day"]), r["arrivals"]) for r in final.collect())
     assert arrivals[(1, 1)] == 2 and arrivals[(2, 2)] == 2 and arrivals[(3, 1)] == 2
 
 
-def test_compaction_gives_the_same_table(spark, tmp_path):
+def test_rows_that_arrive_for_a_stored_day_are_merged(spark, tmp_path):
     data = _frame(spark)
-    want = _sorted(up.merge_batch(None, data))
-    batches = up.arrival_batches(data)
-    got = up.upsert(spark, batches, str(tmp_path / "t"), compact_every=2)
-    assert _sorted(got) == want
-    one_by_one = up.arrival_batches(data.where(F.col("user_id") > 0))
-    assert _sorted(up.upsert(spark, one_by_one, str(tmp_path / "u"), compact_every=1)) == want
-
-
-def test_rows_that_arrive_for_a_committed_day_are_merged(spark, tmp_path):
+    want = _sorted(up.merge_rows(data))
+    late = (F.col("user_id") == 3) & (F.col("day") == 1)
+    # with all rows of their day
+    target = str(tmp_path / "grown")
+    up.upsert(spark, up.arrival_batches(data.where(~late)), target)
+    assert _sorted(up.upsert(spark, up.arrival_batches(data), target)) == want
+    assert _sorted(up.current_table(spark, target)) == want
+    # under an id of their own
+    target = str(tmp_path / "own")
+    up.upsert(spark, up.arrival_batches(data.where(~late)), target)
+    assert _sorted(up.upsert(spark, [(-1, data.where(late))], target)) == want
+
+
+def test_a_delivery_that_lacks_stored_rows_is_refused(spark, tmp_path):
     data = _frame(spark)
-    want = _sorted(up.merge_batch(None, data))
-    early = data.where(~((F.col("user_id") == 3) & (F.col("day") == 1)))
-    for every in (0, 1, 2):
-        target = str(tmp_path / f"late{every}")
-        up.upsert(spark, up.arrival_batches(early), target, compact_every=every)
-        assert _sorted(up.upsert(spark, up.arrival_batches(data), target, compact_every=every)) == want
-        assert _sorted(up.current_table(spark, target)) == want
+    target = str(tmp_path / "target")
+    number, rows = up.arrival_batches(data)[0]
+    want = _sorted(up.upsert(spark, [(number, rows)], target))
+    user = rows.first()["user_id"]
+    with pytest.raises(up.IncompleteDelivery):
+        up.upsert(spark, [(number, rows.where(F.col("user_id") == user))], target)
+    assert _sorted(up.current_table(spark, target)) == want

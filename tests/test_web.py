@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from fieldwork.operators import html
 from fieldwork.operators.html import html_nodes, page_texts
 from fieldwork.operators.similarity import shared_item_counts
 from fieldwork.plans import web
@@ -127,3 +128,29 @@ def test_profiles_and_what_is_read_from_them(spark):
     assert (health["soc"]["n_pages"], health["soc"]["n_ok"], health["soc"]["n_failed"]) == (3, 2, 1)
     assert health["soc"]["share_no_interests"] == 0.5 and health["gov"]["share_no_interests"] == 0.0
     assert health["soc"]["last_fetched_at"] == day[4]
+
+
+def test_odd_declarations_and_page_numbers_pass_through(spark):
+    """Made-up pages: a marked section that no browser knows, and listing pages that can't exist."""
+    numbers = ["3", "1", "0", "99999999999", "99999999999999999999999999"]
+    links = "".join(f'<a href="/people/?page={n}">{n}</a>' for n in numbers)
+    pages = spark.createDataFrame(
+        [(1, "https://a.org/", f"<p>one<![foo[ x ]]>two</p>{links}<![CDATA[y]]>"), (2, "https://b.org/", "<![if !IE]><b>x</b><![endif]><![open")],
+        "page_id bigint, url string, html string",
+    )
+    nodes = html.html_nodes(pages).cache()
+    assert [r.text for r in nodes.where("tag = 'p'").collect()] == ["onetwo"]
+    assert nodes.where("page_id = 2 and tag = 'b'").count() == 1
+    got = {(r.host, r.page_no, r.linked) for r in web.page_sequence(nodes).collect()}
+    assert got == {("a.org", 1, 1), ("a.org", 2, 0), ("a.org", 3, 1)}
+    assert web.listing_links(nodes).where("not plausible").count() == 3
+    assert html.unreadable_pages(pages).count() == 0
+
+
+def test_a_page_that_breaks_the_parser_is_an_empty_document(monkeypatch):
+    def broken(self, tag, attrs):
+        raise AssertionError("made up for the test")
+
+    monkeypatch.setattr(html._Tree, "handle_starttag", broken)
+    tree = html.parse("<p>text")
+    assert tree.failed and tree.tags == ["html", "head", "body"]
