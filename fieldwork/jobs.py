@@ -22,7 +22,9 @@ from fieldwork.plans import assignment as asg
 from fieldwork.plans import citations as cit
 from fieldwork.plans import clusters as clu
 from fieldwork.plans import contacts as con
+from fieldwork.plans import context_vectors as ctx
 from fieldwork.plans import corpus as cor
+from fieldwork.plans import effect_tree as tree
 from fieldwork.plans import effects as eff
 from fieldwork.plans import embedding_map as emb
 from fieldwork.plans import experiment as exp
@@ -172,6 +174,11 @@ def exposure_effects(spark, root):
     return clu.exposure_effects(_analysis(spark, root))
 
 
+def honest_effect_tree(spark, root):
+    """User groups whose effects differ most on one half of users, measured on the other half."""
+    return tree.honest_effect_tree(_analysis(spark, root))
+
+
 def page_versions(spark, root):
     """When the content of each saved page address changed, and which version is current."""
     return web.page_versions(_profiles(spark, root))
@@ -509,6 +516,11 @@ def first_n_per_key(spark, root):
     return cit.first_n_per_key(_scholars(spark, root))
 
 
+def publication_keywords(spark, root):
+    """The most common words in each scholar's titles, and how many scholars share each."""
+    return cit.publication_keywords(_scholars(spark, root))
+
+
 def flatten_records(spark, root):
     return cit.flatten_records(_scholars(spark, root))
 
@@ -556,6 +568,11 @@ def page_links(spark, root):
     return web.page_links(_html_nodes(_t(spark, root, "pages")))
 
 
+def crawl_frontier(spark, root):
+    """Addresses that saved pages link to, or that only ever failed, and so are still to be fetched."""
+    return web.crawl_frontier(_profiles(spark, root))
+
+
 def dedupe_urls(spark, root):
     return web.dedupe_urls(_profiles(spark, root))
 
@@ -686,6 +703,11 @@ def dtm(spark, root):
     return _dtm(spark, root)
 
 
+def term_trends(spark, root):
+    """How often the plots of each decade use each term, and how that changed."""
+    return top.term_trends(_dtm(spark, root), cor.release_year(_meta(spark, root)))
+
+
 def term_totals(spark, root):
     return top.term_totals(_dtm(spark, root))
 
@@ -744,6 +766,11 @@ def word_vectors(spark, root):
     return top.word_vectors(_docs(spark, root))
 
 
+def context_word_vectors(spark, root):
+    """Word vectors that predict each word from those around it."""
+    return ctx.context_word_vectors(_docs(spark, root))
+
+
 def doc_vectors(spark, root):
     docs = _docs(spark, root)
     return top.doc_vectors(docs, top.word_vectors(docs))

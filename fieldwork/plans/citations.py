@@ -8,9 +8,11 @@ top authors) need a global aggregate, and those return a few scalars.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldwork.functions.text import vectorizer_tokens
+
 
 def _years(col: str = "cites_per_year") -> Column:
     return F.filter(F.col(col), lambda e: e["year"].isNotNull())
@@ -153,3 +155,14 @@ def flatten_records(records: DataFrame) -> DataFrame:
 def person_key(col: str = "name") -> Column:
     """Name matching key: white space collapsed, trimmed, lower-cased."""
     return F.lower(F.trim(F.regexp_replace(F.col(col), r"\s+", " ")))
+
+
+def publication_keywords(records: DataFrame, n: int = 10) -> DataFrame:
+    """The words in most of each scholar's publication titles, and how many scholars use each."""
+    titles = records.select("author_id", F.explode("publications.bib.title").alias("title"))
+    words = titles.select("author_id", F.explode(F.array_distinct(vectorizer_tokens("title"))).alias("keyword"))
+    counts = words.groupBy("author_id", "keyword").agg(F.count(F.lit(1)).alias("n_titles"))
+    order = Window.partitionBy("author_id").orderBy(F.desc("n_titles"), "keyword")
+    top = counts.withColumn("keyword_rank", F.row_number().over(order)).where(F.col("keyword_rank") <= n)
+    shared = counts.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_scholars"))
+    return top.join(shared, "keyword").select("author_id", "keyword", "keyword_rank", "n_titles", "n_scholars")

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the citation queries over nested scholar records."""
 
+from fieldwork.functions.text import ENGLISH_STOP_WORDS
+
 CITATION_SERIES_SQL = """
 WITH e AS (SELECT author_id, name, unnest(cites_per_year) AS c FROM scholar_records)
 SELECT author_id, name, c.year AS year, c.cites AS cites FROM e WHERE c.year IS NOT NULL
@@ -96,3 +98,22 @@ SELECT s.year,
 FROM s JOIN top ON top.author_id = s.author_id
 GROUP BY s.year
 """
+
+_STOPS = ", ".join(f"'{word}'" for word in ENGLISH_STOP_WORDS)
+
+PUBLICATION_KEYWORDS_SQL = f"""
+WITH titles AS (
+  SELECT author_id, u.i, u.p.bib.title AS title
+  FROM scholar_records, LATERAL (SELECT unnest(publications) AS p, generate_subscripts(publications, 1) AS i) u
+),
+words AS (SELECT author_id, i, unnest(regexp_extract_all(title, '[\\p{{L}}\\p{{N}}_]+')) AS word FROM titles),
+kept AS (
+  SELECT DISTINCT author_id, i, lower(word) AS keyword FROM words
+  WHERE regexp_full_match(word, '[a-zA-Z]{{2,}}') AND lower(word) NOT IN ({_STOPS})
+),
+counts AS (SELECT author_id, keyword, count(*) AS n_titles FROM kept GROUP BY ALL),
+shared AS (SELECT keyword, count(DISTINCT author_id) AS n_scholars FROM kept GROUP BY keyword)
+SELECT author_id, keyword, n_titles, n_scholars,
+       row_number() OVER (PARTITION BY author_id ORDER BY n_titles DESC, keyword) AS keyword_rank
+FROM counts JOIN shared USING (keyword) QUALIFY keyword_rank <= 10
+"""

@@ -140,6 +140,18 @@ SELECT wikipedia_movie_id, CASE WHEN precision IS NOT NULL THEN substr(release_d
 FROM p
 """
 
+TERM_TRENDS_SQL = f"""
+WITH {DTM_CTE},
+years AS (SELECT wikipedia_movie_id, release_year FROM ({RELEASE_YEAR_SQL})),
+rates AS (
+  SELECT release_year // 10 * 10 AS decade, term, sum(n) AS n, count(*) AS n_documents,
+         1e6 * sum(n) / sum(sum(n)) OVER (PARTITION BY decade) AS per_million
+  FROM dtm JOIN years USING (wikipedia_movie_id) WHERE release_year IS NOT NULL GROUP BY decade, term
+)
+SELECT r.*, CASE WHEN r.decade - 10 IN (SELECT decade FROM rates) THEN r.per_million - coalesce(b.per_million, 0) END AS rate_change
+FROM rates r LEFT JOIN rates b ON b.decade = r.decade - 10 AND b.term = r.term
+"""
+
 TRAIN_TEST_SPLIT_SQL = f"""
 WITH {CORPUS_CTE},
 k AS (SELECT DISTINCT wikipedia_movie_id FROM docs),

@@ -237,6 +237,34 @@ def topic_similarity(weights: DataFrame) -> DataFrame:
     return weights.sparkSession.createDataFrame(rows, "topic_a string, topic_b string, cosine double")
 
 
+def term_trends(long: DataFrame, years: DataFrame, id_col: str = "wikipedia_movie_id") -> DataFrame:
+    """Rate of each term per decade, and its change from the decade before.
+
+    ``long`` is a document-term table; ``years`` gives documents' release_year.
+    """
+    dated = years.where(F.col("release_year").isNotNull())
+    dated = dated.select(id_col, (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade"))
+    counts = long.join(dated, id_col).groupBy("decade", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_documents"))
+    counts = counts.checkpoint()
+    totals = counts.groupBy("decade").agg(F.sum("n").alias("total"))
+    rated = counts.join(totals, "decade").withColumn("per_million", F.col("n") * 1_000_000.0 / F.col("total"))
+    # each rate also stands for "the decade before" in the next one
+    own = F.struct("decade", "n", "n_documents", "per_million", F.lit(None).cast("double").alias("before"))
+    none = F.lit(None)
+    later = F.struct(
+        (F.col("decade") + 10).alias("decade"), none.cast("long").alias("n"), none.cast("long").alias("n_documents"),
+        none.cast("double").alias("per_million"), F.col("per_million").alias("before"),
+    )
+    merged = rated.select("term", F.inline(F.array(own, later))).groupBy("decade", "term").agg(
+        *(F.max(column).alias(column) for column in ("n", "n_documents", "per_million", "before"))
+    )
+    follows = totals.select((F.col("decade") + 10).alias("decade"), F.lit(0.0).alias("base"))
+    return merged.where(F.col("n").isNotNull()).join(follows, "decade", "left").select(
+        "decade", "term", "n", "n_documents", "per_million",
+        (F.col("per_million") - F.coalesce("before", "base")).alias("rate_change"),
+    )
+
+
 # --- latent Dirichlet allocation ---------------------------------------------------
 
 

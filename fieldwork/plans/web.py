@@ -337,3 +337,34 @@ def page_versions(pages: DataFrame) -> DataFrame:
     )
     latest = F.max("version_no").over(Window.partitionBy("norm_url"))
     return versions.withColumn("is_current", (F.col("version_no") == latest).cast("int"))
+
+
+# --- what a crawl still has to fetch ----------------------------------------------------
+
+
+def crawl_frontier(pages: DataFrame) -> DataFrame:
+    """Addresses without a good fetch that good pages link to or that were tried in vain.
+
+    One row per normalised address: url, host, n_linking (distinct addresses that
+    link to it), n_failed (fetches of it) and last_status.
+    """
+    good = ok_pages(pages)
+    sources = good.select("page_id", normalize_url("url").alias("source"))
+    links = page_links(html_nodes(good.select("page_id", "url", "html"))).select("page_id", F.col("link").alias("url"))
+    # equal pairs go first, so that a link on every page is counted from partial sums
+    pairs = links.join(sources, "page_id").select("url", "source").distinct()
+    linked = pairs.groupBy("url").agg(F.count("source").alias("n_linking"))
+    is_good = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    tried = pages.select(normalize_url("url").alias("url"), "fetched_at", "page_id", "http_status", is_good.alias("good"))
+    tried = tried.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_failed"),
+        F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status"),
+        F.max(F.coalesce("good", F.lit(False))).alias("good"),
+    )
+    return linked.join(tried, "url", "full").where(~F.coalesce("good", F.lit(False))).select(
+        "url",
+        url_host("url").alias("host"),
+        F.coalesce("n_linking", F.lit(0)).cast("long").alias("n_linking"),
+        F.coalesce("n_failed", F.lit(0)).cast("long").alias("n_failed"),
+        "last_status",
+    )

@@ -74,6 +74,8 @@ def oracle_queries() -> dict[str, str]:
         "first_n_per_key": C.FIRST_N_PER_KEY_SQL,
         "citation_report": C.CITATION_REPORT_SQL,
         "pivot_series": C.PIVOT_SERIES_SQL,
+        "publication_keywords": C.PUBLICATION_KEYWORDS_SQL,
+        "term_trends": T.TERM_TRENDS_SQL,
         "dtm": T.DTM_SQL,
         "term_totals": T.TERM_TOTALS_SQL,
         "top_terms": T.TOP_TERMS_SQL,

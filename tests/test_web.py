@@ -154,3 +154,32 @@ def test_a_page_that_breaks_the_parser_is_an_empty_document(monkeypatch):
     monkeypatch.setattr(html._Tree, "handle_starttag", broken)
     tree = html.parse("<p>text")
     assert tree.failed and tree.tags == ["html", "head", "body"]
+
+
+def test_crawl_frontier(spark):
+    import datetime as dt
+
+    from fieldwork.plans.web import crawl_frontier
+
+    def link(*urls):
+        return "".join(f'<a href="{url}">x</a>' for url in urls)
+
+    day = [dt.datetime(2026, 1, d) for d in range(1, 9)]
+    home = link("/new", "/New", "https://A.org/down", "#top", "mailto:x@a.org")
+    pages = [
+        (1, "https://a.org/", day[0], 200, home),
+        (2, "https://A.org", day[1], 200, home),  # the same page again
+        (3, "https://b.org/x", day[0], 200, link("https://a.org/new", "https://a.org/", "https://a.org/new#part")),
+        (4, "https://a.org/down", day[2], 503, None),
+        (5, "https://a.org/down", day[1], 404, "<p>gone</p>"),
+        (6, "https://c.org/alone", day[3], 200, None),
+        (7, "https://d.org/back", day[3], 404, ""),
+        (8, "https://d.org/back", day[4], 200, "<p>back</p>"),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    assert {tuple(r) for r in crawl_frontier(table).collect()} == {
+        ("https://a.org/new", "a.org", 2, 0, None),
+        ("https://a.org/New", "a.org", 1, 0, None),
+        ("https://a.org/down", "a.org", 1, 2, 503),
+        ("https://c.org/alone", "c.org", 0, 1, 200),
+    }
