@@ -10,6 +10,7 @@ Vectors are scaled by the largest length and get one more coordinate that makes
 them equally long, so that the largest inner product is the smallest distance,
 which is what the projections preserve. Cells with many vectors are split into
 blocks that separate tasks compare; copies of one vector don't meet in a task.
+Queries whose cells hold too few vectors are compared with all rows, block by block.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors).astype(float)
+
+
 def _cells(vectors: np.ndarray, scale: float, planes: np.ndarray, shifts: np.ndarray, width: float) -> np.ndarray:
     """Grid coordinates of each vector in each table (vectors, tables, projections)."""
     unit = vectors / scale
@@ -60,15 +65,17 @@ def nearest(
 
     ``vectors`` has vec_id and embedding; ``queries`` says which rows are
     queries. Candidates are all rows but the query's own; ties go to the smaller
-    vec_id. Rows without a usable vector, without a vec_id or with another
+    vec_id, and a query gets all candidates if there are fewer than ``k``. Rows
+    without a usable vector, without a vec_id or with another
     dimension than most take no part. Repeated rows count once.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks"))
+    rows = vectors.select("vec_id", F.col("embedding").alias("vector"), queries.alias("asks"))
+    kind = rows.schema["vector"].dataType.simpleString()
     rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     most = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = most["size"] if most else 1
     rows = rows.where(F.size("vector") == size)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     scale = rows.agg(F.max(length)).first()[0] or 1.0
     rng = np.random.default_rng(seed)
     planes = rng.standard_normal((tables, projections, size + 1))
@@ -77,7 +84,7 @@ def nearest(
 
     def filed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            keys = _keys(np.floor(_cells(np.stack(frame["vector"]), scale, planes, shifts, width)))
+            keys = _keys(np.floor(_cells(_matrix(frame["vector"]), scale, planes, shifts, width)))
             yield pd.DataFrame(
                 {
                     "cell_table": np.tile(np.arange(tables), len(frame)),
@@ -89,7 +96,7 @@ def nearest(
 
     def probed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            places = _cells(np.stack(frame["vector"]), scale, planes, shifts, width)
+            places = _cells(_matrix(frame["vector"]), scale, planes, shifts, width)
             inside = places - np.floor(places)
             # squared distance to the walls that a step crosses
             costs = np.where(steps == 1, (1 - inside[:, :, None]) ** 2, 0) + np.where(
@@ -111,7 +118,7 @@ def nearest(
         if not len(found) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, asks = found["vec_id"].to_numpy(), asked["query_id"].to_numpy()
-        vectors, queries = np.stack(found["vector"]), np.stack(asked["query"])
+        vectors, queries = _matrix(found["vector"]), _matrix(asked["query"])
         parts = []
         for at in range(0, len(asks), 256):
             own, these = asks[at : at + 256], queries[at : at + 256]
@@ -128,12 +135,12 @@ def nearest(
         return pd.concat(parts)
 
     index = rows.select("vec_id", "vector").mapInPandas(
-        filed, "cell_table int, cell bigint, vec_id bigint, vector array<double>"
+        filed, f"cell_table int, cell bigint, vec_id bigint, vector {kind}"
     )
     asked = (
         rows.where("asks")
         .select("vec_id", "vector")
-        .mapInPandas(probed, "cell_table int, cell bigint, query_id bigint, query array<double>")
+        .mapInPandas(probed, f"cell_table int, cell bigint, query_id bigint, query {kind}")
     )
     cell = ["cell_table", "cell"]
     blocks = index.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -144,16 +151,24 @@ def nearest(
     asked = asked.join(blocks, cell).select(
         F.col("cell_table").alias("cell_table"), F.col("cell").alias("cell"), every.alias("block"), "query_id", "query"
     )
+    scores = "query_id bigint, vec_id bigint, score double"
     keys = [*cell, "block"]
-    found = (
-        index.groupBy(*keys)
-        .cogroup(asked.groupBy(*keys))
-        .applyInPandas(compared, "query_id bigint, vec_id bigint, score double")
-        .distinct()
-    )
+    found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compared, scores).distinct()
+    found = stored(found, "near_candidates")
+
+    # queries with too few finds meet every row, in blocks
+    enough = found.groupBy("query_id").agg(F.count(F.lit(1)).alias("finds")).where(F.col("finds") >= k)
+    short = rows.where("asks").join(enough, F.col("vec_id") == F.col("query_id"), "left_anti")
+    parts = -(-rows.count() // BLOCK) or 1
+    short = short.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    every_row = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("block"), "vec_id", "vector")
+    rest = every_row.groupBy("block").cogroup(short.groupBy("part")).applyInPandas(compared, scores)
+
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(best))
+        found.union(rest)
+        .distinct()
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

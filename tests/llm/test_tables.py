@@ -131,6 +131,24 @@ def test_neighbours_match_brute_force(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_small_tables_give_every_query_all_it_should_have(spark):
+    rng = np.random.default_rng(6)
+    for count in (1, 2, 15, 21, 40):
+        vectors = rng.standard_normal((count, 8)).astype(np.float32)
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+        found = defaultdict(set)
+        for r in nearest(table, F.col("vec_id") % 3 == 0, k=20).collect():
+            found[r.query_id].add(r.vec_id)
+        queries = range(0, count, 3) if count > 1 else ()
+        assert set(found) == set(queries) and all(len(own) == min(20, count - 1) for own in found.values()), count
+
+
+def test_shards_take_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, 2, 3, 4, "x.y")], "doc_id long, _bucket int, _offset int, row int, `a.b` string")
+    (found,) = assign_shards(docs, even_tree(24)).collect()
+    assert tuple(found)[:5] == (1, 2, 3, 4, "x.y") and found.slot == 0
+
+
 def test_preference_examples_share_a_prompt(spark):
     """The chat turns are made up for this test."""
     schema = "conv_id bigint, turn bigint, role string, text string, good int"
