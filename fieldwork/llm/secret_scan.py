@@ -22,8 +22,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -47,6 +49,8 @@ FORMS = [
 ]
 KINDS = [kind for kind, *_ in FORMS] + ["random"]
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]+")
+#: No encoding has marks of both kinds. A token that does is a path or a sum, whose parts are tested.
+PART, MIXED = re.compile(r"[^+/]+"), re.compile(r"[+/].*[_-]|[_-].*[+/]")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabet by encoding, in the order in which encodings are tried.
@@ -177,6 +181,14 @@ def evidence(token: str, letters: list[list[float]], alpha: float, least: int) -
     return steps if steps >= least and min(randomness(token, encoding)) >= alpha else 0
 
 
+def _token_spans(text: str) -> Iterator[tuple[int, int]]:
+    for match in TOKEN.finditer(text):
+        if MIXED.search(match[0]):
+            yield from (part.span() for part in PART.finditer(text, *match.span()))
+        else:
+            yield match.span()
+
+
 def scan_text(
     text: str, judged: Callable[[str], int | None]
 ) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int]:
@@ -188,14 +200,14 @@ def scan_text(
     for number, (_, pattern, group, length) in enumerate(FORMS):
         forms += [(m.start(), number, m.end()) for m in pattern.finditer(text) if len(m[group]) >= length]
     forms.sort()
+    starts, reach = [start for start, *_ in forms], list(accumulate((end for *_, end in forms), max))
     tokens, tested = [], 0
-    for match in TOKEN.finditer(text):
-        token = match[0]
-        steps = judged(token)
-        if steps is None:
+    for start, end in _token_spans(text):
+        before = bisect_left(starts, end)
+        if before and reach[before - 1] > start:  # part of a known form
             continue
-        start, end = match.span()
-        if forms and any(a < end and start < b for a, _, b in forms):
+        steps = judged(text[start:end])
+        if steps is None:
             continue
         tested += 1
         if steps:
