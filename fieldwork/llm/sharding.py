@@ -82,15 +82,17 @@ def assign_shards(docs: DataFrame, tree: Tree, larger: Tree | None = None) -> Da
     share a shard and get separate slots. ``larger`` adds grown_shard: where
     the row lies in that tree.
     """
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BUCKETS))
-    columns = docs.columns
-    rows = docs.withColumn("shard", shard_of(F.col("doc_id"), tree)).withColumn("_bucket", bucket)
-    sizes = rows.groupBy("shard", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("shard", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("shard", "_bucket").orderBy(*columns)
-    found = rows.join(offsets, ["shard", "_bucket"]).withColumn(
-        "slot", (F.col("_offset") + F.row_number().over(within) - 1).cast("long")
+    # the row travels as one value, so that its columns may have any names
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        shard_of(F.col("doc_id"), tree).alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_BUCKETS)).alias("bucket"),
+        *([shard_of(F.col("doc_id"), larger).alias("grown_shard")] if larger else []),
     )
-    extra = [shard_of(F.col("doc_id"), larger).alias("grown_shard")] if larger else []
-    return found.select(*columns, "shard", "slot", *extra)
+    sizes = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("shard", "bucket").orderBy("row")
+    slot = (F.col("offset") + F.row_number().over(within) - 1).cast("long").alias("slot")
+    found = rows.join(offsets, ["shard", "bucket"]).select("row", "shard", slot, *(["grown_shard"] if larger else []))
+    return found.select("row.*", *found.columns[1:])

@@ -191,7 +191,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept: the smallest doc_id.
 
-    Rows without a doc_id can't be told apart and all stay.
+    Rows without a doc_id can't be told apart and all stay. So do rows that share
+    a doc_id, unless all of them are copies of others.
     """
-    copies = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct()
+    copy = F.col("doc_id") != F.col("component_id")
+    copies = near_duplicates(docs, shingle, distance).groupBy("doc_id").agg(F.min(copy).alias("copy")).where("copy").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti")
