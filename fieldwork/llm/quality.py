@@ -43,8 +43,9 @@ def _fold() -> np.ndarray:
     """Symbol of each code point below 65,536.
 
     0 white space and controls, 1-26 a-z, 27-52 A-Z (both with any accents), 53 digits,
-    54-59 the marks . , ' " - and ?!, 60 other ASCII marks, 61 other lower-case
-    letters, 62 other letters, 63 anything else.
+    54-59 the marks . , ' " - and ?!, 60 other ASCII marks, 63 anything else.
+    Letters and vowel signs of other scripts are dealt to 1-52 by their code
+    points, in which neighbours, and so most letters of an alphabet, differ.
     """
     table = np.full(1 << 16, 63, np.uint8)
     for code in range(1 << 16):
@@ -60,8 +61,8 @@ def _fold() -> np.ndarray:
             table[code] = 54 + ".,'\"-?".find(char) if char != "!" else 59
         elif code < 127:
             table[code] = 60
-        elif char.isalpha():
-            table[code] = 61 if char.islower() else 62
+        elif char.isalpha() or unicodedata.category(char)[0] == "M":
+            table[code] = ord(char.lower()[0]) % 52 + 1
     return table
 
 
