@@ -29,6 +29,8 @@ SPACE = "▁"
 BASE = 0x9E3779B97F4A7C15 | 1
 #: Characters taken at a time when a batch is cut into words, which bounds memory.
 SLICE = 1 << 19
+#: Letters of a part of a very long word. Repeats of up to 6 letters, and of many longer lengths, start alike in all parts.
+PART = 720
 
 
 @dataclass
@@ -180,6 +182,32 @@ def _viterbi(pieces: Pieces, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ids[ids >= 0], (ids >= 0).sum(axis=1)
 
 
+def _long_word(pieces: Pieces, word: np.ndarray, step: int = PART) -> np.ndarray:
+    """Ids of one very long word.
+
+    Its parts overlap and are encoded side by side. Whether pieces may follow each
+    other depends on neighbours alone, so two parts that have one piece in common
+    go on as one. Where they have none, longer parts are tried.
+    """
+    size = step + step // 3
+    if len(word) <= 2 * size:
+        return _viterbi(pieces, word[None, :])[0]
+    starts = np.arange(0, len(word) - size, step)
+    ids, counts = _viterbi(pieces, word[starts[:, None] + np.arange(size)])
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    starts = np.append(starts, starts[-1] + step)
+    parts.append(_viterbi(pieces, word[None, starts[-1] :])[0])
+    found, kept = [], 0
+    for part, after, begin, next_begin in zip(parts, parts[1:], starts.tolist(), starts[1:].tolist()):
+        places = [start + np.cumsum(pieces.length[x]) for x, start in ((part, begin), (after, next_begin))]
+        _, own, other = np.intersect1d(*(x * len(pieces.length) + y for x, y in zip(places, (part, after))), return_indices=True)
+        if not len(own):
+            return _long_word(pieces, word, 7 * step)
+        found.append(part[kept : own[0] + 1])
+        kept = other[0] + 1
+    return np.concatenate([*found, parts[-1][kept:]])
+
+
 def _segments(pieces: Pieces, texts: list[str | None]) -> Iterator[tuple[int, str]]:
     """Row numbers and texts with the leading space; very long texts in parts that no piece spans."""
     for row, text in enumerate(texts):
@@ -253,6 +281,12 @@ def encode_texts(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, n
             ids.append(np.array([i for x in spelled for i in x], np.int32))
             counts.append(np.array([len(x) for x in spelled]))
             continue
+        if length > 2 * PART:
+            long = [_long_word(pieces, word) for word in words]
+            keys.append(own)
+            ids += long
+            counts.append(np.array([len(x) for x in long]))
+            continue
         step = max(1, (1 << 20) // length)
         for at in range(0, len(own), step):
             part, sizes = _viterbi(pieces, words[at : at + step])
