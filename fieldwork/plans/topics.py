@@ -287,7 +287,10 @@ def lda_topics(
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="features")
     feats = cv.transform(docs.select(id_col, vectorizer_tokens(text_col).alias("_tokens"))).select(id_col, "features")
     feats = feats.orderBy(id_col).cache()
-    lda = LDA(k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, featuresCol="features")
+    # each step sees all documents, so early steps may replace most of the random start
+    lda = LDA(
+        k=k, seed=seed, maxIter=max_iter, optimizer="online", subsamplingRate=1.0, learningOffset=1.0, featuresCol="features"
+    )
     model = lda.fit(feats)
     dist = model.transform(feats).select(id_col, vector_to_array("topicDistribution").alias("_s"))
     top = F.array_max("_s")

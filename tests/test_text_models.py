@@ -92,3 +92,49 @@ def test_lda_shares_and_dominant_topic(docs):
     a = sorted(map(tuple, pdf[["wikipedia_movie_id", "topic", "share"]].itertuples(index=False)))
     b = sorted(map(tuple, again.select("wikipedia_movie_id", "topic", "share").toPandas().itertuples(index=False)))
     assert a == b
+
+
+def _log_mean(x):
+    """exp(digamma(x)), by the series for large x."""
+    shifted = x + 6
+    series = np.log(shifted) - 1 / (2 * shifted) - 1 / (12 * shifted**2) + 1 / (120 * shifted**4)
+    return np.exp(series - sum(1 / (x + i) for i in range(6)))
+
+
+def _batch_lda(counts, k, rng, rounds=60, inner=20):
+    """Topic-word weights of a standard batch variational fit."""
+    weights = rng.gamma(100, 0.01, (k, counts.shape[1]))
+    shares = np.ones((len(counts), k))
+    for _ in range(rounds):
+        words = _log_mean(weights) / _log_mean(weights.sum(axis=1, keepdims=True))
+        for _ in range(inner):
+            topics = _log_mean(shares)
+            shares = 1 / k + topics * ((counts / (topics @ words + 1e-100)) @ words.T)
+        topics = _log_mean(shares)
+        weights = 1 / k + words * (topics.T @ (counts / (topics @ words + 1e-100)))
+    return weights
+
+
+def _perplexity(weights, known, hidden):
+    """Perplexity of some words of each text, whose topic shares come from its other words."""
+    words = (weights + 1e-12) / (weights + 1e-12).sum(axis=1, keepdims=True)
+    shares = np.full((len(known), len(words)), 1 / len(words))
+    for _ in range(100):
+        shares = 0.1 + shares * ((known / (shares @ words)) @ words.T)
+        shares /= shares.sum(axis=1, keepdims=True)
+    return np.exp(-(hidden * np.log(shares @ words)).sum() / hidden.sum())
+
+
+def test_lda_predicts_new_texts_as_well_as_a_batch_fit(docs):
+    held_out = F.col("wikipedia_movie_id") % 5 == 0
+    _, words, _ = top.lda_topics(docs.where(~held_out))
+    table = words.toPandas().pivot(index="topic", columns="term", values="weight")
+    long = top.term_counts(docs).where(F.col("term").isin(list(table.columns))).toPandas()
+    counts = long.pivot(index="wikipedia_movie_id", columns="term", values="n").reindex(columns=table.columns).fillna(0)
+    new = counts.index.to_numpy() % 5 == 0
+    rng = np.random.default_rng(0)
+    known = rng.binomial(counts[new].to_numpy(int), 0.5)
+    hidden = counts[new].to_numpy() - known
+    ours = _perplexity(table.to_numpy(), known, hidden)
+    standard = _perplexity(_batch_lda(counts[~new].to_numpy(), len(table), rng), known, hidden)
+    assert ours <= 1.1 * standard
