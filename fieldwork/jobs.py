@@ -546,12 +546,12 @@ def page_text(spark, root):
 
 
 def tag_text(spark, root, tag: str = "h2"):
-    return web.tag_text(_html_nodes(_t(spark, root, "pages")), tag)
+    return web.tag_text(_html_nodes(_t(spark, root, "pages"), [tag.lower()]), tag)
 
 
 def section_list_items(spark, root, heading: str = "Research Interests"):
     pages = _profiles(spark, root).where(F.col("html").isNotNull()).select("page_id", "html")
-    return web.list_items(_html_nodes(pages), [heading])
+    return web.list_items(_html_nodes(pages, web.LIST_TAGS).checkpoint(), [heading])
 
 
 def section_next_block(spark, root, heading: str = "Areas of Interest"):
@@ -561,11 +561,11 @@ def section_next_block(spark, root, heading: str = "Areas of Interest"):
 
 def html_table(spark, root):
     pages = _profiles(spark, root).where(F.col("html").isNotNull()).select("page_id", "html")
-    return web.html_table(_html_nodes(pages))
+    return web.html_table(_html_nodes(pages, web.TABLE_TAGS).checkpoint())
 
 
 def page_links(spark, root):
-    return web.page_links(_html_nodes(_t(spark, root, "pages")))
+    return web.page_links(_html_nodes(_t(spark, root, "pages"), ["a"]))
 
 
 def crawl_frontier(spark, root):
@@ -579,7 +579,7 @@ def dedupe_urls(spark, root):
 
 def page_sequence(spark, root):
     pages = _profiles(spark, root).where(F.col("html").isNotNull())
-    return web.page_sequence(_html_nodes(pages.select("page_id", "url", "html")))
+    return web.page_sequence(_html_nodes(pages.select("page_id", "url", "html"), ["a"]).checkpoint())
 
 
 def profile_scrape(spark, root):

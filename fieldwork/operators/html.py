@@ -18,6 +18,7 @@ an empty document; it never fails the job, and ``unreadable_pages`` lists it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -264,21 +265,23 @@ def parse(html: str | None) -> _Tree | None:
     return tree
 
 
-def _rows(page_id: int, url: str | None, tree: _Tree) -> list[tuple]:
+def _rows(page_id: int, url: str | None, tree: _Tree, tags: Collection[str] | None) -> list[tuple]:
     n = len(tree.tags)
     last = list(range(n))
     for i in range(n - 1, 0, -1):
         p = tree.parent[i]
         if last[i] > last[p]:
             last[p] = last[i]
-    parts: list[list[str]] = [[] for _ in range(n)]
+    wanted = [i for i in range(n) if tags is None or tree.tags[i] in tags]
+    parts: dict[int, list[str]] = {i: [] for i in wanted}
     for el, text in tree.texts:
         j = el
         while j >= 0:
-            parts[j].append(text)
+            if j in parts:
+                parts[j].append(text)
             j = tree.parent[j]
     out = []
-    for i in range(n):
+    for i in wanted:
         attrs = tree.attrs[i]
         amap = dict(attrs)
         classes = amap.get("class", "").split() if "class" in amap else []
@@ -313,7 +316,7 @@ def _rows(page_id: int, url: str | None, tree: _Tree) -> list[tuple]:
 _PAGES_PER_OUTPUT = 256  # node rows are handed back every this many pages
 
 
-def _node_batches(batches):
+def _node_batches(batches, tags: Collection[str] | None = None):
     cols = [f.name for f in NODE_SCHEMA.fields]
     for pdf in batches:
         rows: list[tuple] = []
@@ -321,7 +324,7 @@ def _node_batches(batches):
         for i, (page_id, url, html) in enumerate(zip(pdf["page_id"], urls, pdf["html"]), start=1):
             tree = parse(html)
             if tree is not None:
-                rows.extend(_rows(int(page_id), url, tree))
+                rows.extend(_rows(int(page_id), url, tree, tags))
             if i % _PAGES_PER_OUTPUT == 0 and rows:
                 yield pd.DataFrame(rows, columns=cols)
                 rows = []
@@ -354,10 +357,14 @@ def _text_batches(batches):
         yield pd.DataFrame({"page_id": ids, "body_text": texts, "body_lines": lines})
 
 
-def html_nodes(pages: DataFrame) -> DataFrame:
-    """Element table of every page (needs page_id, html; url resolves links)."""
+def html_nodes(pages: DataFrame, tags: Collection[str] | None = None) -> DataFrame:
+    """Element table of every page (needs page_id, html; url resolves links).
+
+    With ``tags``, only elements of these kinds have a row. Numbers and texts are
+    those of the whole page.
+    """
     cols = ["page_id", "html"] + (["url"] if "url" in pages.columns else [])
-    return pages.select(*cols).mapInPandas(_node_batches, NODE_SCHEMA)
+    return pages.select(*cols).mapInPandas(lambda batches: _node_batches(batches, tags), NODE_SCHEMA)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

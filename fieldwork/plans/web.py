@@ -68,6 +68,10 @@ def dedupe_urls(pages: DataFrame) -> DataFrame:
     )
 
 
+#: Elements that lists under a heading need, and those of tables.
+LIST_TAGS = ("h2", "h3", "ul", "li")
+TABLE_TAGS = ("table", "tr", "td", "th")
+
 # --- element-table navigation ---------------------------------------------------------
 
 
@@ -194,10 +198,13 @@ def ok_pages(pages: DataFrame) -> DataFrame:
 
 
 def profile_rows(pages: DataFrame) -> DataFrame:
-    """One profile row per fetched page: name, title, e-mail and interests."""
+    """One profile row per fetched page: name, title, e-mail and interests.
+
+    Pages are parsed once; the few elements that matter are written and read again.
+    """
     good = ok_pages(pages).select("page_id", "url", "html")
-    nodes = html_nodes(good).cache()
-    texts = page_texts(good)
+    nodes = html_nodes(good, ("body", "h1", *LIST_TAGS)).checkpoint()
+    texts = nodes.where(F.col("tag") == "body").select("page_id", F.col("spaced_text").alias("body_text"))
     names = nodes.where(F.col("tag") == "h1").groupBy("page_id").agg(F.min_by("text", "node_no").alias("name"))
     items = list_items(nodes, INTEREST_HEADINGS).select(
         "page_id", "position", F.lower(collapse_ws("item")).alias("item")
@@ -254,7 +261,7 @@ def interest_counts(pages: DataFrame) -> DataFrame:
 
 
 def join_items(pages: DataFrame) -> DataFrame:
-    nodes = html_nodes(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
+    nodes = html_nodes(pages.where(F.col("html").isNotNull()).select("page_id", "html"), LIST_TAGS).checkpoint()
     items = list_items(nodes, ["Research Interests"]).select(
         "page_id", "position", F.lower(F.trim("item")).alias("item")
     ).where(F.col("item") != "")
@@ -350,7 +357,7 @@ def crawl_frontier(pages: DataFrame) -> DataFrame:
     """
     good = ok_pages(pages)
     sources = good.select("page_id", normalize_url("url").alias("source"))
-    links = page_links(html_nodes(good.select("page_id", "url", "html"))).select("page_id", F.col("link").alias("url"))
+    links = page_links(html_nodes(good.select("page_id", "url", "html"), ["a"])).select("page_id", F.col("link").alias("url"))
     # equal pairs go first, so that a link on every page is counted from partial sums
     pairs = links.join(sources, "page_id").select("url", "source").distinct()
     linked = pairs.groupBy("url").agg(F.count("source").alias("n_linking"))
