@@ -1,11 +1,11 @@
-"""Passages that repeat across documents, by a sparse suffix array.
+"""Passages that repeat across documents, from a sparse set of their suffixes.
 
 Only some suffixes of each text are retained: those that begin at a minimiser,
 the position whose next ``HEAD`` words have the smallest hash among its
 neighbours. Which positions these are depends on the words alone, so a passage
 has the same ones wherever it stands, and one lies in every stretch of
-``least`` words. Sorting the retained suffixes by their first words brings
-equal ones together; those that stand in one document only are dropped.
+``least`` words. The retained suffixes are grouped by a hash of their first
+words; those that stand in one document only are dropped.
 
 From each suffix that is left, the match is extended to both sides: of the
 stretches of ``least`` words around it, those that another document holds too
