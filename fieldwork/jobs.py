@@ -34,7 +34,7 @@ from fieldwork.plans import stability as stab
 from fieldwork.plans import survey as sur
 from fieldwork.plans import topics as top
 from fieldwork.plans import web
-from fieldwork.session import output_dir
+from fieldwork.session import ensure_checkpoint_dir, output_dir
 from fieldwork.sources import read_table
 from fieldwork.sources.files import read_csv, read_json_arrays, read_tab_lines, write_csv, write_json_arrays
 
@@ -47,6 +47,7 @@ FILM_FIELDS = (
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return read_table(spark, root, name)
 
 
