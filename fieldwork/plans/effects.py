@@ -537,7 +537,8 @@ def aa_test(table: DataFrame, iters: int = 200, salt: str = "aa-v1", outcome: st
     edge = located.where((F.col("_before") < F.col("_k")) & (F.col("_cum") > F.col("_k"))).select(
         "iter", "_b", (F.col("_k") - F.col("_before")).alias("_need")
     )
-    edge_rows = rep.join(edge, ["iter", "_b"])
+    # one row per replicate; by its size on file the expanded table would look small enough to broadcast instead
+    edge_rows = rep.join(F.broadcast(edge), ["iter", "_b"])
     ranked = edge_rows.withColumn(
         "_r", F.row_number().over(Window.partitionBy("iter").orderBy("_h", "user_id"))
     ).where(F.col("_r") <= F.col("_need"))

@@ -69,3 +69,12 @@ def test_replicate_jobs_rerun_identically(spark, analysis):
     assert first == again
     ri = tuple(eff.randomization_inference(spark, analysis).first())
     assert ri == tuple(eff.randomization_inference(spark, analysis.repartition(5)).first())
+
+
+def test_half_splits_never_broadcast_the_units_of_all_splits(spark, analysis):
+    small = analysis.checkpoint()
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8MB")
+    try:
+        assert len(eff.aa_test(small, iters=1000).collect()) == 1000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
