@@ -1,18 +1,5 @@
 """Tables that cut lineage: written to the shared folder and read back."""
 
-from __future__ import annotations
+from fieldwork.session import stored
 
-from pyspark.sql import DataFrame
-
-from fieldwork.session import output_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the cluster's shared folder and return the table read back.
-
-    Later jobs read the files instead of repeating the work, a lost executor
-    loses nothing, and joins on the result see its true size.
-    """
-    path = output_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -7,11 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwork import jobs
 from fieldwork.operators import neighbours
 from fieldwork.operators.neighbours import neighbour_graph
-from fieldwork.plans.embedding_map import dense_topics, map_embeddings
+from fieldwork.plans.embedding_map import _roots, dense_topics, map_embeddings
 from tests.conftest import data_root
 
 
@@ -77,3 +78,9 @@ def test_films_lie_next_to_alike_films(spark):
     np.fill_diagonal(far, np.inf)
     has = alike.any(axis=1)
     assert alike[np.arange(len(ids)), far.argmin(axis=1)][has].mean() >= 0.95
+
+
+def test_size_estimates_stay_small_on_long_ways_to_a_peak(spark):
+    roots = _roots(spark.range(300).select("id", F.greatest(F.col("id") - 1, F.lit(0)).alias("parent")))
+    assert [(r.parent, r["count"]) for r in roots.groupBy("parent").count().collect()] == [(0, 300)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
