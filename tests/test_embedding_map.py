@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldwork import jobs
 from fieldwork.operators import neighbours
-from fieldwork.operators.neighbours import neighbour_graph
+from fieldwork.operators.neighbours import filed, neighbour_graph
 from fieldwork.plans.embedding_map import _roots, dense_topics, map_embeddings
 from tests.conftest import data_root
 
@@ -84,3 +86,14 @@ def test_size_estimates_stay_small_on_long_ways_to_a_peak(spark):
     roots = _roots(spark.range(300).select("id", F.greatest(F.col("id") - 1, F.lit(0)).alias("parent")))
     assert [(r.parent, r["count"]) for r in roots.groupBy("parent").count().collect()] == [(0, 300)]
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
+def test_filing_vectors_takes_little_memory_with_many_pivots():
+    vectors = np.random.default_rng(0).normal(size=(10_000, 4))
+    batch = pa.RecordBatch.from_pydict({"id": np.arange(len(vectors)), "vector": pa.array(list(vectors))})
+    tracemalloc.start()
+    rows = sum(len(part) for part in filed(iter([batch]), vectors[:2000], 8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 8 * len(vectors)
+    assert peak < 100e6  # all distances at once take 160 MB, and their order as much again
