@@ -164,3 +164,16 @@ def test_preference_examples_share_a_prompt(spark):
     assert [one.chosen[s.start : s.end] for s in one.chosen_mask] == ["4<|end|>\n"]
     assert [one.rejected[s.start : s.end] for s in one.rejected_mask] == ["fünf<|end|>\n"]
     assert (found[2].shared_turns, found[2].chosen, found[2].rejected_mask) == (1, "", [])
+
+
+def test_a_mix_shuffles_texts_once_to_number_and_join_them(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 20, "ab"[i % 2]) for i in range(40)], "doc_id long, text string, source string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mixed_corpus(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # the join uses the partitions in which equal rows were numbered
+    above = plan[: plan.index("Window [row_number() windowspecdefinition(_identity")]
+    assert above.count("Exchange ") == 1
