@@ -174,3 +174,9 @@ def test_checksum_is_of_little_endian_ids(spark, tmp_path, vocabularies):
     found = read_ids(spark, f"{tmp_path}/ids").selectExpr("crc32(ids) AS c").first().c
     ids = [*tokenizer_of(vocabularies[0]).encode("a b", add_special_tokens=False).ids, 0]
     assert found == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def test_slices_of_an_alignment_are_small_next_to_its_batches():
+    texts = ["x" * token_alignment.SLICE] * 9
+    ranges = list(token_alignment._runs(texts))
+    assert ranges == [(0, 5), (5, 9)]
