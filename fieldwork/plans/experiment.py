@@ -35,9 +35,22 @@ def clean_platform(col: str = "platform"):
     return F.lower(F.trim(F.col(col)))
 
 
+#: Rows that one task merges, which bounds its memory.
+TASK_ROWS = 250_000
+
+
+def by_user(rows: DataFrame) -> DataFrame:
+    """Deal rows to partitions by user_id, as many as keep each near ``TASK_ROWS`` rows.
+
+    The number is set because sizes in bytes mislead here: stored and shuffled
+    rows are compressed well, and merging them takes many times their size.
+    """
+    return rows.repartition(max(1, -(-rows.count() // TASK_ROWS)), "user_id")
+
+
 def assignment_units(assignments: DataFrame) -> DataFrame:
     """One row per assigned user_id: treat, block, received (copies count once)."""
-    return assignments.groupBy("user_id").agg(
+    return by_user(assignments).groupBy("user_id").agg(
         F.min("treat").alias("treat"),
         F.min("block").alias("block"),
         F.max("received").alias("received"),
@@ -79,14 +92,13 @@ def latest_user_days(user_days: DataFrame, window_only: bool = True, columns=LAT
     width columns (``source``) may be asked for in ``columns`` at the price
     of a sort-based aggregate.
     """
-    src = user_days
+    src = by_user(user_days)
     if window_only:
         src = src.where(F.col("day").between(1, WINDOW_DAYS))
     picked = [F.max_by(c, "ingested_at").alias(c) for c in columns if c != "ingested_at"]
     outcome = {"clicks", "purchase", "active"}
     deduped = (
-        src.repartition("user_id")
-        .groupBy("user_id", "day")
+        src.groupBy("user_id", "day")
         .agg(*picked, F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("arrivals"))
     )
     return deduped.select(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwork.plans.experiment import WINDOW_DAYS, experiment_units, latest_user_days, user_day_panel
+from fieldwork.plans.experiment import WINDOW_DAYS, by_user, experiment_units, latest_user_days, user_day_panel
 
 #: Half-width of a 95 % interval in standard errors, to six digits.
 HALF_WIDTH = 1.959964
@@ -88,7 +88,7 @@ def logging_drift(user_days: DataFrame) -> DataFrame:
     Each date is reduced to exact sums first; the sums of earlier dates are
     running totals over them, so later dates change nothing before them.
     """
-    latest = user_days.repartition("user_id").groupBy("user_id", "day").agg(
+    latest = by_user(user_days).groupBy("user_id", "day").agg(
         F.max_by(F.struct("source", "log_date", "logged_ok", "clicks"), "ingested_at").alias("row")
     )
     clicks = F.col("row.clicks").cast("long")

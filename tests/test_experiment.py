@@ -75,3 +75,18 @@ def test_half_splits_broadcast_the_split_points(spark):
     units = spark.range(50).select(F.col("id").alias("user_id"), F.lit(0).alias("treat"), (F.col("id") % 2).alias("converted"))
     plan = eff.aa_test(units, iters=3)._jdf.queryExecution().analyzed().toString()
     assert plan.count("strategy=broadcast") == 1
+
+
+def test_user_days_are_merged_in_bounded_parts(spark, monkeypatch):
+    # made-up log: 3,000 user-days, each delivered twice; small files would otherwise end in one task
+    monkeypatch.setattr(exp, "TASK_ROWS", 500)
+    when = F.timestamp_seconds(F.col("id"))
+    log = spark.range(6000).select(
+        (F.col("id") % 3000 % 300).alias("user_id"), (F.floor(F.col("id") % 3000 / 300) + 1).cast("int").alias("day"),
+        F.current_date().alias("log_date"), F.lit(1).alias("cluster_id"), F.lit(1).alias("logged_ok"),
+        F.col("id").cast("int").alias("clicks"), F.lit(0).alias("purchase"), F.lit(1).alias("active"), when.alias("ingested_at"),
+    )
+    merged = exp.latest_user_days(log)
+    parts = merged.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 12 and max(r["count"] for r in parts) <= 500
+    assert merged.where("clicks >= 3000 and arrivals = 2").count() == merged.count() == 3000
