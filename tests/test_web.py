@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fieldwork.operators import html
 from fieldwork.operators.html import html_nodes, page_texts
 from fieldwork.operators.similarity import shared_item_counts
@@ -91,6 +93,15 @@ def test_shared_items_match_brute_force(spark):
         assert got == want
 
 
+def test_pairs_are_not_shuffled(spark):
+    # made-up people who all share one item: 160,000 pairs of 400 people
+    people = spark.range(400).select(F.concat(F.lit("p"), "id").alias("person"), F.lit("x").alias("item"))
+    shared = shared_item_counts(people, "person", "item", block=64)
+    assert shared.distinct().count() == 160_000
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("FlatMapGroupsInArrow")]
+
+
 def test_people_without_items_are_listed_when_dense(spark):
     df = spark.createDataFrame([("a", "x"), ("b", None), ("c", None)], "person string, item string")
     sparse = {tuple(r) for r in shared_item_counts(df, "person", "item").collect()}
