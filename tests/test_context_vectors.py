@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from fieldwork.plans.context_vectors import context_word_vectors
+from fieldwork.plans.topics import doc_vectors, word_vectors
 
 
 def _texts():
@@ -27,3 +29,24 @@ def test_themes_and_reruns(spark):
 
 def test_no_texts(spark):
     assert not context_word_vectors(spark.createDataFrame([], "wikipedia_movie_id long, plot_text string")).collect()
+
+
+def test_skip_gram_of_several_shards(spark):
+    docs = spark.createDataFrame([*_texts()], "wikipedia_movie_id long, plot_text string")
+    runs = [{r.word: r.vector for r in word_vectors(d, partitions=3).collect()} for d in (docs, docs.repartition(3))]
+    assert runs[0] == runs[1] and len(runs[0]) == 42
+    vectors = {word: np.array(vector) / np.linalg.norm(vector) for word, vector in runs[0].items()}
+    sea, hill = (np.array([v for w, v in vectors.items() if w.startswith(name)]) for name in ("sea", "hill"))
+    assert (sea @ sea.T).mean() > (sea @ hill.T).mean() + 0.3
+
+
+def test_texts_are_averaged_without_a_vector_for_each_word(spark):
+    # made-up vectors and texts: one id twice, one missing, one text without known words
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 4.0])], "word string, vector array<float>")
+    rows = [(1, "A a b x"), (2, "b"), (2, "a a a"), (3, "x"), (4, None), (None, "a")]
+    means = doc_vectors(spark.createDataFrame(rows, "wikipedia_movie_id long, plot_text string"), vectors)
+    found = sorted((r.wikipedia_movie_id or 0, r.n_in_vocab, r.vector) for r in means.collect())
+    both = (2, 4, [0.75, 1.0])
+    assert found == [(0, 0, [0, 0]), (1, 3, [pytest.approx(2 / 3), pytest.approx(4 / 3)]), both, both, (3, 0, [0, 0]), (4, 0, [0, 0])]
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan[: plan.index("Join")]
