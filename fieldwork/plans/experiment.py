@@ -217,19 +217,23 @@ def calendar_columns(day_col: str = "day", start: dt.date = ASSIGNMENT_DATE):
 def user_day_panel(assignments: DataFrame, users: DataFrame, user_days: DataFrame) -> DataFrame:
     """Every unit times days 1..14 with calendar fields and the day's outcomes."""
     units = experiment_units(assignments, users).select("user_id", "treat")
-    grid = units.select("user_id", "treat", F.explode(F.sequence(F.lit(1), F.lit(WINDOW_DAYS))).alias("day"))
-    daily = latest_user_days(user_days).select("user_id", "day", "clicks", "purchase", "active")
+    outcomes = ("clicks", "purchase", "active")
+    # the days of a user, 14 at most, travel as one row: a join by user and day would deal all days anew, to few large tasks
+    logged = latest_user_days(user_days).groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct(*outcomes)))).alias("_days")
+    )
+    panel = units.join(logged, "user_id", "left").select(
+        "user_id", "treat", "_days", F.explode(F.sequence(F.lit(1), F.lit(WINDOW_DAYS))).alias("day")
+    )
     calc, dow = calendar_columns()
-    return grid.join(daily, ["user_id", "day"], "left").select(
+    return panel.select(
         "user_id",
         "treat",
         "day",
         calc.alias("log_date"),
         dow.alias("dow"),
         dow.isin(6, 7).cast("int").alias("weekend"),
-        "clicks",
-        "purchase",
-        "active",
+        *[F.try_element_at("_days", F.col("day"))[c].alias(c) for c in outcomes],
     )
 
 

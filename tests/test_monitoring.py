@@ -9,7 +9,9 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldwork import jobs
@@ -116,3 +118,15 @@ def test_page_versions_are_runs_of_equal_content(spark):
     for r in got:
         assert want[r.norm_url, r.version_no] == [r.http_status, r.first_page_id, r.first_fetched_at, r.last_fetched_at, r.n_fetches]
         assert r.is_current == (r.version_no == last[r.norm_url][0])
+
+
+@pytest.mark.parametrize("job", ["user_day_panel"])
+def test_days_stay_with_their_user(spark, sf0001, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # user-days are dealt by user, in parts of bounded size, and not once more by user and day
+    assert re.search(r"hashpartitioning\(user_id#\w+, \d+\)", plan) and not re.search(r"hashpartitioning\(user_id#\w+, day#", plan)
