@@ -120,7 +120,7 @@ def test_page_versions_are_runs_of_equal_content(spark):
         assert r.is_current == (r.version_no == last[r.norm_url][0])
 
 
-@pytest.mark.parametrize("job", ["user_day_panel"])
+@pytest.mark.parametrize("job", ["user_day_panel", "daily_arm_metrics"])
 def test_days_stay_with_their_user(spark, sf0001, job):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
