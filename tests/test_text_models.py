@@ -94,6 +94,16 @@ def test_lda_shares_and_dominant_topic(docs):
     assert a == b
 
 
+def test_lda_shares_of_a_text_without_known_words(spark):
+    # made-up texts, the last of which has no word in common with the others
+    texts = [(i, "ship sea wave" if i % 2 else "hill tree stone") for i in range(20)] + [(20, "unheard")]
+    shares, _, model = top.lda_topics(spark.createDataFrame(texts, "wikipedia_movie_id long, plot_text string"), k=2)
+    found = {(r.wikipedia_movie_id, r.topic): r.share for r in shares.collect()}
+    assert len(found) == 42 and len(model.terms) == 6
+    assert (found[20, 0], found[20, 1]) == (0.5, 0.5)
+    assert abs(found[0, 0] - found[1, 0]) > 0.5
+
+
 def _log_mean(x):
     """exp(digamma(x)), by the series for large x."""
     shifted = x + 6
