@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fieldwork.plans import context_vectors
 from fieldwork.plans.context_vectors import context_word_vectors
 from fieldwork.plans.topics import doc_vectors, word_vectors
 
@@ -50,3 +51,42 @@ def test_texts_are_averaged_without_a_vector_for_each_word(spark):
     assert found == [(0, 0, [0, 0]), (1, 3, [pytest.approx(2 / 3), pytest.approx(4 / 3)]), both, both, (3, 0, [0, 0]), (4, 0, [0, 0])]
     plan = means._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in plan[: plan.index("Join")]
+
+
+@pytest.mark.parametrize("skip_gram", [True, False])
+def test_each_word_of_a_run_is_changed_once(monkeypatch, skip_gram):
+    # made-up texts of few words, which stand in many places of a run
+    rng = np.random.default_rng(0)
+    words, texts, counts = rng.integers(0, 50, 20_000), np.arange(20_000) // 100, np.full(50, 10**6)
+    changed, change = [], context_vectors._add
+    monkeypatch.setattr(context_vectors, "_add", lambda vectors, spent, rows, *more: changed.append(rows) or change(vectors, spent, rows, *more))
+    inside, outside = ((rng.random((50, 8), np.float32) - 0.5) / 8 for _ in range(2))
+    context_vectors.train(words, texts, inside, outside, counts, 50 * 10**6, 5, rng, skip_gram)
+    assert all(len(np.unique(rows)) == len(rows) for rows in changed)
+    assert np.isfinite(inside).all() and np.isfinite(outside).all()
+
+
+def _slow_changes(words, texts, inside, outside, reach):
+    """Skip-gram changes of a run without wrong answers, pair by pair."""
+    back, forth = np.zeros_like(inside), np.zeros_like(outside)
+    for i, word in enumerate(words):
+        for j in range(max(0, i - reach), min(len(words), i + reach + 1)):
+            if i != j and texts[i] == texts[j]:
+                error = 1 / (1 + np.exp(inside[word] @ outside[words[j]]))
+                back[word] += error * outside[words[j]]
+                forth[words[j]] += error * inside[word]
+    return back, forth
+
+
+def test_changes_of_a_run_add_up_over_its_pairs(monkeypatch):
+    # made-up texts; a window of one word leaves no choice of how far to look
+    rng = np.random.default_rng(3)
+    words, texts = rng.integers(0, 9, 30), np.arange(30) // 7
+    inside, outside = (rng.random((9, 4), np.float32) - 0.5 for _ in range(2))
+    found = [np.zeros_like(outside), np.zeros_like(inside)]
+    monkeypatch.setattr(context_vectors, "NEGATIVE", 0)
+    monkeypatch.setattr(context_vectors, "_add", lambda vectors, spent, rows, old, change: np.add.at(found[vectors is inside], rows, change))
+    want = _slow_changes(words, texts, inside, outside, 1)
+    context_vectors.train(words, texts, inside, outside, np.ones(9), 10**9, 1, rng, True)
+    np.testing.assert_allclose(found[1], want[0], atol=1e-5)
+    np.testing.assert_allclose(found[0], want[1], atol=1e-5)
